@@ -27,9 +27,27 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates()
 
 
+def document_id() -> "F.Column":
+    """Identity of a station information document: its time and a hash of its content."""
+    return F.concat_ws(":", F.col("last_updated").cast("string"), F.xxhash64(F.to_json("data")).cast("string"))
+
+
+def valid_documents(docs: DataFrame) -> DataFrame:
+    """Distinct documents whose refresh succeeds: none lists a station ID twice."""
+    distinct = distinct_documents(docs).withColumn("_doc", document_id())
+    listed = distinct.select("_doc", F.explode("data.stations.station_id").alias("sid")).where(
+        F.col("sid").isNotNull()
+    )
+    bad = listed.groupBy("_doc", "sid").count().where(F.col("count") > 1).select("_doc").distinct()
+    return distinct.join(bad, "_doc", "left_anti").drop("_doc")
+
+
 def current_bridge(docs: DataFrame) -> DataFrame:
-    """End state of applying every document in time order: latest listing per feed station."""
-    rows = flatten_station_feed(distinct_documents(docs))
+    """End state of applying every document in time order: latest listing per feed station.
+
+    Documents whose refresh fails (a station listed twice) change nothing.
+    """
+    rows = flatten_station_feed(valid_documents(docs))
     latest = rows.groupBy("gbfs_station_id").agg(
         F.max(F.struct("last_refreshed", "short_name", "station_name")).alias("_v")
     )

@@ -314,3 +314,5 @@ SELECT station_id, reported_before, reported_after, bikes_before, bikes_after,
        CAST(bikes_after - bikes_before AS INTEGER) AS change
 FROM pairs WHERE reported_before IS NOT NULL AND abs(bikes_after - bikes_before) >= 10"""
 )
+
+STATION_REFERENCE_REFRESH = "WITH " + BRIDGE_CTE + "\nSELECT * FROM bridge"
