@@ -1,13 +1,21 @@
 """The live availability job run against a topic replayed hour by hour.
 
-``status_messages`` holds broker records in append order.  The replay appends
-the records of each UTC clock hour to a topic folder and lets the streaming
-query catch up (``availableNow``) from its checkpoint, so each hour is one
-micro-batch and every step is a restart from the checkpoint.
+``status_messages`` holds broker records in append order.  The replay
+publishes the records of each UTC clock hour to a topic folder and lets the
+streaming query process them, so each hour is one micro-batch.  Two ways:
+
+* :meth:`HourlyReplay.run` keeps one query running; each hour is written to a
+  staging folder and then moved into the topic in one rename, so the query
+  never sees half an hour, and ``processAllAvailable`` waits for it.
+* :meth:`HourlyReplay.catch_up` starts the query with ``availableNow`` on the
+  same checkpoint after each hour -- every step is a restart from the
+  checkpoint, which is how recovery is exercised.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +44,39 @@ class HourlyReplay:
         batch = with_batch_hour(messages).where(F.col("batch_hour") == F.lit(hour)).drop("batch_hour")
         batch.write.mode("append").parquet(self.topic)
 
+    def publish_hour(self, messages: DataFrame, hour, index: int) -> None:
+        """Stage one hour's records, then move them into the topic in a single rename."""
+        from velolake.sources.archives import filesystem_for
+
+        staged = f"{self.root}/staging/hour={index:06d}"
+        batch = with_batch_hour(messages).where(F.col("batch_hour") == F.lit(hour)).drop("batch_hour")
+        batch.write.mode("overwrite").parquet(staged)
+        fs, base = filesystem_for(self.root)
+        rel = posixpath.relpath(staged, self.root)
+        fs.create_dir(posixpath.join(base, "topic"), recursive=True)
+        fs.move(posixpath.join(base, rel), posixpath.join(base, "topic", f"hour={index:06d}"))
+
+    def run(self, messages: DataFrame) -> None:
+        """Process every hour as one micro-batch of a single running query."""
+        hours = self.hours(messages)
+        if not hours:
+            return
+        self.publish_hour(messages, hours[0], 0)
+        query = stream.start(
+            stream.read_topic_files(self.spark, self.topic),
+            self.table,
+            self.checkpoint,
+            available_now=False,
+            processing_time="0 seconds",
+        )
+        try:
+            query.processAllAvailable()
+            for index, hour in enumerate(hours[1:], start=1):
+                self.publish_hour(messages, hour, index)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
     def catch_up(self) -> None:
         query = stream.start(stream.read_topic_files(self.spark, self.topic), self.table, self.checkpoint)
         query.awaitTermination()
@@ -47,8 +88,5 @@ class HourlyReplay:
 def live_availability_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the topic hour by hour through the streaming job; return the keyed table."""
     replay = HourlyReplay(spark, out_dir or new_run_dir(spark, "live-stream"))
-    messages = read_status_messages(spark, data_dir)
-    for hour in replay.hours(messages):
-        replay.append_hour(messages, hour)
-        replay.catch_up()
+    replay.run(read_status_messages(spark, data_dir))
     return replay.table_now()

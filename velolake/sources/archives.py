@@ -13,6 +13,7 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import uuid
 import zipfile
 from collections.abc import Iterator
 
@@ -56,7 +57,8 @@ def landing_location(archive_path: str, member_name: str) -> str | None:
     return f"{month[:4]}/{month[4:]}/{posixpath.basename(member_name)}"
 
 
-def _filesystem(root: str):
+def filesystem_for(root: str):
+    """A pyarrow filesystem and base path for a local path or a URI (``hdfs://``, ``s3://``)."""
     from pyarrow import fs
 
     if "://" in root:
@@ -94,7 +96,7 @@ class LineCounter:
 
 
 def _unpack(batches: Iterator[pd.DataFrame], root: str, layout: str) -> Iterator[pd.DataFrame]:
-    filesystem, base = _filesystem(root)
+    filesystem, base = filesystem_for(root)
     for batch in batches:
         out = []
         for archive_path, content in zip(batch["path"], batch["content"]):
@@ -116,7 +118,10 @@ def _unpack(batches: Iterator[pd.DataFrame], root: str, layout: str) -> Iterator
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
                     header = None
                     counter = LineCounter() if csv else None
-                    with zf.open(info) as src, filesystem.open_output_stream(target) as dst:
+                    # Written under a private name and renamed into place, so a retried
+                    # or speculative task never leaves a half-written member behind.
+                    partial = f"{target}.partial-{uuid.uuid4().hex}"
+                    with zf.open(info) as src, filesystem.open_output_stream(partial) as dst:
                         if csv:
                             first = src.readline()
                             header = first.rstrip(b"\r\n").decode("utf-8", errors="replace")
@@ -128,6 +133,7 @@ def _unpack(batches: Iterator[pd.DataFrame], root: str, layout: str) -> Iterator
                             if counter is not None:
                                 counter.feed(chunk)
                             dst.write(chunk)
+                    filesystem.move(partial, target)
                     data_rows = counter.close() if counter is not None else None
                     out.append((archive_path, name, rel, target, info.file_size, csv, header, data_rows))
         yield pd.DataFrame(

@@ -104,7 +104,11 @@ def start(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the availability stream into the keyed table."""
+    """Start the availability stream into the keyed table.
+
+    Spark's extra no-data micro-batches stay on: they advance the watermark
+    between data batches, and late-record dropping depends on them.
+    """
     writer = (
         window_updates(records)
         .writeStream.outputMode("update")
