@@ -123,15 +123,45 @@ def dedup_report(raw: DataFrame) -> DataFrame:
 
 
 def bronze_file_counts(raw: DataFrame) -> DataFrame:
-    """Landing audit per source file: rows, distinct rides, unusable times, start span."""
+    """Landing audit per source file: rows, distinct rides, unusable times, start span.
+
+    Grouped passes that run as hash aggregates on fixed-width buffers -- per
+    (file, month, ride), then per (file, ride) and per file -- so raw rows are
+    never sorted; only the small (file, month) table feeds the month label.
+    """
     parsed = parse_trip_rows(raw)
-    return parsed.groupBy("source_file").agg(
-        F.max("source_month").alias("source_month"),
-        F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("ride_id").alias("distinct_ride_ids"),
-        F.count(F.when(F.col("started_at").isNull() | F.col("ended_at").isNull(), F.lit(1))).alias(
-            "bad_times"
-        ),
-        F.min("started_at").alias("first_started_at"),
-        F.max("started_at").alias("last_started_at"),
+    bad = F.col("started_at").isNull() | F.col("ended_at").isNull()
+    per_ride = parsed.groupBy("source_file", "source_month", "ride_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(bad, F.lit(1))).alias("bad"),
+        F.min("started_at").alias("first"),
+        F.max("started_at").alias("last"),
+    )
+    rides = per_ride.groupBy("source_file", "ride_id").agg(
+        F.sum("n").alias("n"),
+        F.sum("bad").alias("bad"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+    )
+    stats = rides.groupBy("source_file").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count("ride_id").alias("distinct_ride_ids"),
+        F.sum("bad").cast("bigint").alias("bad_times"),
+        F.min("first").alias("first_started_at"),
+        F.max("last").alias("last_started_at"),
+    )
+    months = (
+        per_ride.select("source_file", "source_month")
+        .distinct()
+        .groupBy("source_file")
+        .agg(F.max("source_month").alias("source_month"))
+    )
+    return stats.join(months, "source_file").select(
+        "source_file",
+        "source_month",
+        "rows",
+        "distinct_ride_ids",
+        "bad_times",
+        "first_started_at",
+        "last_started_at",
     )
