@@ -28,6 +28,7 @@ CASES = [
     ("unmapped_live_stations", live_sql.UNMAPPED_LIVE_STATIONS),
     ("unbridged_trip_stations", live_sql.UNBRIDGED_TRIP_STATIONS),
     ("rebalancing_events", live_sql.REBALANCING_EVENTS),
+    ("station_empty_streaks", live_sql.STATION_EMPTY_STREAKS),
 ]
 
 

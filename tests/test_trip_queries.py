@@ -31,6 +31,7 @@ CASES = [
     ("rider_share_by_month", trips_sql.RIDER_SHARE_BY_MONTH),
     ("station_daily_flow", trips_sql.STATION_DAILY_FLOW),
     ("top_routes", trips_sql.TOP_ROUTES),
+    ("rideable_share_by_month", trips_sql.RIDEABLE_SHARE_BY_MONTH),
 ]
 
 

@@ -281,3 +281,16 @@ def approx_active_stations_per_day(fact: DataFrame, rsd: float = 0.01) -> DataFr
         F.sum("is_trip").cast("bigint").alias("trips"),
         F.approx_count_distinct("sid", rsd).cast("bigint").alias("active_stations"),
     )
+
+
+def rideable_share_by_month(fact: DataFrame) -> DataFrame:
+    """Trips and share per bike type within each trip month and region (NULL types left out)."""
+    counts = (
+        fact.where(F.col("rideable_type").isNotNull())
+        .groupBy("trip_month", "region", "rideable_type")
+        .agg(F.count(F.lit(1)).alias("trip_count"))
+    )
+    total = F.sum("trip_count").over(Window.partitionBy("trip_month", "region"))
+    return counts.select(
+        "trip_month", "region", "rideable_type", "trip_count", (F.col("trip_count") / total).alias("share")
+    )

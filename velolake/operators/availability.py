@@ -249,3 +249,36 @@ def late_records_report(classified: DataFrame) -> DataFrame:
         F.count(F.when(s == "unusable", F.lit(1))).alias("unusable"),
         F.max("watermark").alias("watermark"),
     )
+
+
+def empty_streaks(availability: DataFrame) -> DataFrame:
+    """Runs of consecutive empty 5-minute windows per feed station (gaps and islands).
+
+    Empty windows of one station that follow each other without a gap share
+    ``window index - row number``; each such island is one streak.  The window
+    is partitioned by station over already-aggregated windows (at most 288 per
+    station and day), and streaks are then reduced per station.
+    """
+    empty = availability.where(is_empty()).select(
+        "station_id",
+        "window_start",
+        (F.unix_seconds("window_start") / WINDOW_SECONDS).cast("bigint").alias("_idx"),
+    )
+    order = Window.partitionBy("station_id").orderBy("window_start")
+    islands = empty.withColumn("_island", F.col("_idx") - F.row_number().over(order))
+    streaks = islands.groupBy("station_id", "_island").agg(
+        F.count(F.lit(1)).alias("windows"), F.min("window_start").alias("start")
+    )
+    per_station = streaks.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("empty_streaks"),
+        F.sum("windows").cast("bigint").alias("empty_windows"),
+        F.max(F.struct("windows", F.col("start"))).alias("_longest"),
+    )
+    return per_station.select(
+        "station_id",
+        "empty_streaks",
+        "empty_windows",
+        F.col("_longest.windows").cast("bigint").alias("longest_streak_windows"),
+        (F.col("_longest.windows") * (WINDOW_SECONDS // 60)).cast("bigint").alias("longest_streak_minutes"),
+        F.col("_longest.start").alias("longest_streak_start"),
+    )

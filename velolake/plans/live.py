@@ -173,3 +173,8 @@ def demand_vs_availability_hourly(spark: SparkSession, data_dir: str) -> DataFra
     return demand.demand_vs_availability_hourly(
         trips.fact(spark, data_dir), windows(spark, data_dir), bridge(spark, data_dir)
     )
+
+
+def station_empty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed station: how many separate empty stretches it had and the longest one."""
+    return av.empty_streaks(windows(spark, data_dir))

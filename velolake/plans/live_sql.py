@@ -316,3 +316,22 @@ FROM pairs WHERE reported_before IS NOT NULL AND abs(bikes_after - bikes_before)
 )
 
 STATION_REFERENCE_REFRESH = "WITH " + BRIDGE_CTE + "\nSELECT * FROM bridge"
+
+STATION_EMPTY_STREAKS = (
+    "WITH "
+    + DECODED_CTE
+    + """,
+empty AS (
+  SELECT station_id, window_start,
+         CAST(epoch(window_start) / 300 AS BIGINT)
+           - row_number() OVER (PARTITION BY station_id ORDER BY window_start) AS island
+  FROM windows WHERE avg_bikes_available = 0
+),
+streaks AS (
+  SELECT station_id, island, count(*) AS n, min(window_start) AS start FROM empty GROUP BY 1, 2
+)
+SELECT station_id, count(*) AS empty_streaks, CAST(sum(n) AS BIGINT) AS empty_windows,
+       CAST(max(n) AS BIGINT) AS longest_streak_windows, CAST(max(n) * 5 AS BIGINT) AS longest_streak_minutes,
+       arg_max(start, (n, start)) AS longest_streak_start
+FROM streaks GROUP BY station_id"""
+)

@@ -143,3 +143,8 @@ def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_active_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_active_stations_per_day(fact(spark, data_dir))
+
+
+def rideable_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classic against electric bikes: trips and share per trip month and region."""
+    return analytics.rideable_share_by_month(fact(spark, data_dir))

@@ -298,3 +298,12 @@ LEFT JOIN (SELECT start_date_key, count(DISTINCT sid) AS active_stations FROM
 DAILY_DURATIONS = (
     "WITH " + FACT_CTE + "\nSELECT start_date_key, list(duration_minutes ORDER BY duration_minutes) AS durations FROM fact GROUP BY 1"
 )
+
+RIDEABLE_SHARE_BY_MONTH = (
+    "WITH "
+    + FACT_CTE
+    + """
+SELECT trip_month, region, rideable_type, count(*) AS trip_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY trip_month, region) AS share
+FROM fact WHERE rideable_type IS NOT NULL GROUP BY 1, 2, 3"""
+)
