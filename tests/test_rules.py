@@ -240,3 +240,16 @@ def test_document_listing_a_station_twice_changes_nothing(spark):
     bad = _doc(spark, 200, [("G1", "S9", "Nine"), ("G1", "S8", "Eight")])
     got = br.current_bridge(good.unionByName(bad)).collect()
     assert [(r["gbfs_station_id"], r["short_name"]) for r in got] == [("G1", "S1")]
+
+
+def test_views_answer_sql(spark, small_dir):
+    from velolake.plans import catalog
+
+    names = catalog.register_views(spark, small_dir)
+    assert "fact_trips" in names and "station_reference" in names
+    n = spark.sql(
+        "SELECT count(*) FROM fact_trips f JOIN dim_date d ON f.start_date_key = d.date_key"
+    ).first()[0]
+    assert n == spark.table("fact_trips").where("start_date_key BETWEEN DATE'2025-01-01' AND DATE'2030-12-31'").count()
+    listing = {r["column_name"]: r["column_type"] for r in catalog.describe(spark.table("dim_station")).collect()}
+    assert listing == {"station_id": "string", "station_name": "string", "lat": "double", "lng": "double"}
