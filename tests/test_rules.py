@@ -253,3 +253,23 @@ def test_views_answer_sql(spark, small_dir):
     assert n == spark.table("fact_trips").where("start_date_key BETWEEN DATE'2025-01-01' AND DATE'2030-12-31'").count()
     listing = {r["column_name"]: r["column_type"] for r in catalog.describe(spark.table("dim_station")).collect()}
     assert listing == {"station_id": "string", "station_name": "string", "lat": "double", "lng": "double"}
+
+
+def test_scale_settings():
+    from velolake.session import scale_settings
+
+    big = scale_settings(100 * 1024**4, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    mid = scale_settings(10 * 1024**4, cores=800)
+    assert mid["spark.sql.shuffle.partitions"] == str(10 * 1024)
+    small = scale_settings(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_live_panels_accept_a_stored_dimension(spark, small_dir):
+    from velolake.plans import live, trips
+
+    stored = trips.stations(spark, small_dir)
+    a = sorted(tuple(r) for r in live.lowest_availability(spark, small_dir, stations=stored).collect())
+    b = sorted(tuple(r) for r in live.lowest_availability(spark, small_dir).collect())
+    assert a == b

@@ -3,6 +3,10 @@
 Availability comes from the broker records (``status_messages``), the bridge
 from the station information documents (``station_feed_docs``) and station
 names from the trip-side dimension.
+
+By default every input is derived from the landed tables.  A deployment that
+already keeps the station dimension (written by the monthly load) passes it as
+``stations=`` so a dashboard refresh does not rebuild it from every trip.
 """
 
 from __future__ import annotations
@@ -34,6 +38,10 @@ def bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return br.current_bridge(read_station_feed_docs(spark, data_dir))
 
 
+def _stations(spark: SparkSession, data_dir: str, stations: DataFrame | None) -> DataFrame:
+    return stations if stations is not None else trips.stations(spark, data_dir)
+
+
 # --- decoding and flattening ----------------------------------------------------
 
 
@@ -75,37 +83,37 @@ def empty_stations_now(spark: SparkSession, data_dir: str) -> DataFrame:
     return av.empty_stations_now(w, av.latest_window(w))
 
 
-def empty_stations_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def empty_stations_detail(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
     w = windows(spark, data_dir)
     return av.empty_stations_detail(
-        w, av.latest_window(w), bridge(spark, data_dir), trips.stations(spark, data_dir)
+        w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 
-def lowest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_availability(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
     w = windows(spark, data_dir)
     return av.lowest_availability(
-        w, av.latest_window(w), bridge(spark, data_dir), trips.stations(spark, data_dir)
+        w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 
-def highest_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_availability(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
     w = windows(spark, data_dir)
     return av.highest_availability(
-        w, av.latest_window(w), bridge(spark, data_dir), trips.stations(spark, data_dir)
+        w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 
 def chronic_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
     return av.chronic_shortage(
-        windows(spark, data_dir), bridge(spark, data_dir), trips.stations(spark, data_dir)
+        windows(spark, data_dir), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 
-def live_dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_dashboard_snapshot(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
     w = windows(spark, data_dir)
     return av.live_dashboard_snapshot(
-        w, av.latest_window(w), bridge(spark, data_dir), trips.stations(spark, data_dir)
+        w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 

@@ -46,3 +46,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return sc.getCheckpointDir()
+
+
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1 << 30) -> dict[str, str]:
+    """Settings that size shuffles and input splits for a job reading ``input_bytes``.
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes``
+    of the input (at least two per core, at most ``MAX_SHUFFLE_PARTITIONS`` so the
+    map x reduce block count stays manageable); adaptive execution then
+    coalesces small ones and splits skewed ones at run time.  Input splits stay
+    at 128 MB so a task's decoded rows fit comfortably in executor memory.
+    """
+    wanted = -(-input_bytes // target_partition_bytes)
+    partitions = min(max(2 * cores, wanted), max(MAX_SHUFFLE_PARTITIONS, 2 * cores))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
