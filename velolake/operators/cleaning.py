@@ -72,7 +72,8 @@ def keep_earliest_per_ride(valid: DataFrame) -> DataFrame:
     top-1 per key before the shuffle (``WindowGroupLimit``), so a ride ID repeated
     many times ships one row per map task rather than all copies.
     """
-    w = Window.partitionBy("source_month", "ride_id").orderBy(
+    # ride_id leads: its sort prefix discriminates, unlike the few month labels.
+    w = Window.partitionBy("ride_id", "source_month").orderBy(
         *[F.col(c).asc_nulls_first() for c in _KEEP_ORDER]
     )
     return valid.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
