@@ -36,18 +36,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/velolake/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable and return its folder."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return sc.getCheckpointDir()
-
-
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from velolake.functions.status import STATUS_FIELD_NAMES, decode_status, event_time
 from velolake.operators.availability import WATERMARK_DELAY, WINDOW_DURATION
@@ -126,7 +127,7 @@ def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: per ``(station_id, window_start)``, the row of the highest batch."""
     try:
         rows = spark.read.schema(KEYED_TABLE_SCHEMA).parquet(table_path)
-    except Exception:  # the table has no files until a batch emits rows
+    except AnalysisException:  # the table has no files until a batch emits rows
         rows = spark.createDataFrame([], KEYED_TABLE_SCHEMA)
     latest = rows.groupBy("station_id", "window_start").agg(
         F.max(F.struct("batch_id", "window_end", "avg_bikes_available")).alias("_r")
