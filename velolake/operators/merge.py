@@ -28,7 +28,21 @@ def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def path_exists(path: str) -> bool:
+    """Whether a folder or file exists (local path or filesystem URI)."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        filesystem, base = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, base = fs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
+    return filesystem.get_file_info(base).type != fs.FileType.NotFound
+
+
 def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None when it has not been written yet."""
+    if not path_exists(path):
+        return None
     try:
         return read_partitioned(spark, path, schema)
     except AnalysisException:

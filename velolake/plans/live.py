@@ -104,7 +104,7 @@ def highest_availability(spark: SparkSession, data_dir: str, stations: DataFrame
     )
 
 
-def chronic_shortage(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronic_shortage(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
     return av.chronic_shortage(
         windows(spark, data_dir), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )

@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from velolake.functions.status import STATUS_FIELD_NAMES, decode_status, event_time
 from velolake.operators.availability import WATERMARK_DELAY, WINDOW_DURATION
+from velolake.operators.merge import path_exists
 from velolake.sources.tables import STATUS_MESSAGE_SCHEMA
 
 KEYED_TABLE_SCHEMA = (
@@ -125,9 +126,13 @@ def start(
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: per ``(station_id, window_start)``, the row of the highest batch."""
-    try:
-        rows = spark.read.schema(KEYED_TABLE_SCHEMA).parquet(table_path)
-    except AnalysisException:  # the table has no files until a batch emits rows
+    rows = None
+    if path_exists(table_path):
+        try:
+            rows = spark.read.schema(KEYED_TABLE_SCHEMA).parquet(table_path)
+        except AnalysisException:  # a folder without data files yet
+            rows = None
+    if rows is None:  # the table has no files until a batch emits rows
         rows = spark.createDataFrame([], KEYED_TABLE_SCHEMA)
     latest = rows.groupBy("station_id", "window_start").agg(
         F.max(F.struct("batch_id", "window_end", "avg_bikes_available")).alias("_r")
