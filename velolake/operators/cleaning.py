@@ -18,10 +18,28 @@ from velolake.sources.tables import COORDINATE_COLUMNS, TRIP_COLUMNS
 SILVER_COLUMNS = TRIP_COLUMNS + ["region", "trip_month", "source_month"]
 
 # The order that picks the surviving copy of a ride: earliest start, then
-# earliest end; the remaining columns only make the choice deterministic.
-_KEEP_ORDER = ["started_at", "ended_at"] + [
-    c for c in TRIP_COLUMNS if c not in ("ride_id", "started_at", "ended_at")
-] + ["source_file"]
+# earliest end.  Copies tied on both are normally the same trip; the remaining
+# keys only make the choice deterministic.  The columns of the fact table come
+# first, so deduplicating on a prefix of this order (reading fewer columns)
+# keeps exactly the fact values that deduplicating on the whole order keeps.
+KEEP_ORDER = [
+    "started_at",
+    "ended_at",
+    "member_casual",
+    "start_station_id",
+    "end_station_id",
+    "rideable_type",
+    "source_file",
+    "start_station_name",
+    "start_lat",
+    "start_lng",
+    "end_station_name",
+    "end_lat",
+    "end_lng",
+]
+
+# Raw columns the fact table needs (region comes from source_file).
+FACT_SOURCE_COLUMNS = KEEP_ORDER[:7]
 
 
 def file_name(path: Column | str) -> Column:
@@ -35,10 +53,10 @@ def region_of(source_file: Column | str) -> Column:
     return F.when(file_name(source_file).contains("JC"), F.lit("jc")).otherwise(F.lit("nyc"))
 
 
-def parse_trip_rows(raw: DataFrame) -> DataFrame:
+def parse_trip_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Parse the two time columns and type the coordinates; other text is untouched."""
     cols = []
-    for c in TRIP_COLUMNS:
+    for c in TRIP_COLUMNS if columns is None else [c for c in TRIP_COLUMNS if c in set(columns)]:
         if c in ("started_at", "ended_at"):
             cols.append(parse_wallclock(F.col(c).cast("string")).alias(c))
         elif c in COORDINATE_COLUMNS:
@@ -65,26 +83,39 @@ def invalid_reason() -> Column:
     )
 
 
-def keep_earliest_per_ride(valid: DataFrame) -> DataFrame:
+def keep_order_for(columns: list[str]) -> list[str]:
+    """The shortest prefix of :data:`KEEP_ORDER` covering ``columns``."""
+    last = max((KEEP_ORDER.index(c) for c in columns if c in KEEP_ORDER), default=1)
+    return KEEP_ORDER[: max(last, 1) + 1]
+
+
+def keep_earliest_per_ride(valid: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per ``(source_month, ride_id)``: the earliest start, then earliest end.
 
     Planned as a ``row_number() = 1`` filter, which Spark runs as a partial
     top-1 per key before the shuffle (``WindowGroupLimit``), so a ride ID repeated
     many times ships one row per map task rather than all copies.
     """
+    order = KEEP_ORDER if order is None else order
     # ride_id leads: its sort prefix discriminates, unlike the few month labels.
-    w = Window.partitionBy("ride_id", "source_month").orderBy(
-        *[F.col(c).asc_nulls_first() for c in _KEEP_ORDER]
-    )
+    w = Window.partitionBy("ride_id", "source_month").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     return valid.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """Raw trip rows (13 text columns, ``source_file``, ``source_month``) -> Silver."""
-    parsed = parse_trip_rows(raw).where(valid_trip())
-    kept = keep_earliest_per_ride(parsed)
+def clean_trips(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw trip rows (13 text columns, ``source_file``, ``source_month``) -> Silver.
+
+    ``columns`` limits Silver to the trip columns a query needs; the choice of
+    copy then looks only at the matching prefix of :data:`KEEP_ORDER`, so the scan
+    reads only those columns.  Leave it out for full Silver rows.
+    """
+    wanted = TRIP_COLUMNS if columns is None else [c for c in TRIP_COLUMNS if c in set(columns)]
+    order = KEEP_ORDER if columns is None else keep_order_for(list(wanted) + ["source_file"])
+    keep = [c for c in TRIP_COLUMNS if c in set(wanted) | set(order) | {"ride_id"}]
+    parsed = parse_trip_rows(raw, keep).where(valid_trip())
+    kept = keep_earliest_per_ride(parsed, order)
     return kept.select(
-        *TRIP_COLUMNS,
+        *[c for c in TRIP_COLUMNS if c in set(wanted) | {"ride_id", "started_at", "ended_at"}],
         region_of("source_file").alias("region"),
         month_label("started_at").alias("trip_month"),
         F.col("source_month"),

@@ -84,8 +84,8 @@ def write_silver(lake: Lake, silver: DataFrame) -> None:
     merge.write_partitions(silver, lake.silver_path, SILVER_PARTITIONS)
 
 
-def silver_for_month(raw: DataFrame, source_month: str) -> DataFrame:
-    return cleaning.clean_trips(raw.where(F.col("source_month") == F.lit(source_month)))
+def silver_for_month(raw: DataFrame, source_month: str, columns: list[str] | None = None) -> DataFrame:
+    return cleaning.clean_trips(raw.where(F.col("source_month") == F.lit(source_month)), columns)
 
 
 def silver_partition_overwrite(
@@ -154,7 +154,8 @@ def fact_incremental_load(lake: Lake, new_fact: DataFrame) -> int:
 
 def fact_trips_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     lake = _lake(spark, "fact-full", lake_dir)
-    fact_full_refresh(lake, cleaning.clean_trips(read_trip_records(spark, data_dir)))
+    raw = read_trip_records(spark, data_dir)
+    fact_full_refresh(lake, cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS))
     return lake.read_fact()
 
 
@@ -162,7 +163,9 @@ def _incremental_lake(spark: SparkSession, data_dir: str, months: Sequence[str],
     lake = _lake(spark, "fact-incremental", lake_dir)
     raw = read_trip_records(spark, data_dir)
     for month in months:
-        fact_incremental_load(lake, marts.fact_trips(silver_for_month(raw, month)))
+        fact_incremental_load(
+            lake, marts.fact_trips(silver_for_month(raw, month, cleaning.FACT_SOURCE_COLUMNS))
+        )
     return lake
 
 
@@ -186,7 +189,8 @@ def fact_trips_by_month_write(
     """Write the fact partitioned by trip month, rewrite one month, read back and total per month."""
     lake = _lake(spark, "fact-by-month", lake_dir)
     staged = lake.staging("fact")
-    marts.fact_trips(cleaning.clean_trips(read_trip_records(spark, data_dir))).write.parquet(staged)
+    raw = read_trip_records(spark, data_dir)
+    marts.fact_trips(cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS)).write.parquet(staged)
     fact = spark.read.parquet(staged)
     fact.write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(lake.fact_path)
     merge.write_partitions(

@@ -18,7 +18,9 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fact_trips(silver(spark, data_dir))
+    """The fact table rebuilt from all source months, reading only the columns it needs."""
+    raw = read_trip_records(spark, data_dir)
+    return marts.fact_trips(cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS))
 
 
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ silver AS (
   FROM parsed
   WHERE started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at > started_at
   QUALIFY row_number() OVER (PARTITION BY source_month, ride_id ORDER BY
-      started_at NULLS FIRST, ended_at NULLS FIRST, rideable_type NULLS FIRST, start_station_name NULLS FIRST, start_station_id NULLS FIRST, end_station_name NULLS FIRST, end_station_id NULLS FIRST, start_lat NULLS FIRST, start_lng NULLS FIRST, end_lat NULLS FIRST, end_lng NULLS FIRST, member_casual NULLS FIRST, source_file NULLS FIRST) = 1
+      started_at NULLS FIRST, ended_at NULLS FIRST, member_casual NULLS FIRST, start_station_id NULLS FIRST, end_station_id NULLS FIRST, rideable_type NULLS FIRST, source_file NULLS FIRST, start_station_name NULLS FIRST, start_lat NULLS FIRST, start_lng NULLS FIRST, end_station_name NULLS FIRST, end_lat NULLS FIRST, end_lng NULLS FIRST) = 1
 )"""
 )
 
