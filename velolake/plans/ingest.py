@@ -98,6 +98,7 @@ def read_members_by_header(spark: SparkSession, manifest: DataFrame) -> DataFram
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every data line of every trip CSV member as the 13 trip columns in text, aligned by header name."""
     root = out_dir or new_run_dir(spark, "csv-union")
     return read_members_by_header(spark, extract(spark, data_dir, root, "tree"))
 

@@ -27,14 +27,17 @@ from velolake.sources.tables import (
 
 
 def decoded_messages(spark: SparkSession, data_dir: str, keep_broker_columns: bool = False) -> DataFrame:
+    """Broker records decoded into typed status events."""
     return feeds.decode_messages(read_status_messages(spark, data_dir), keep_broker_columns)
 
 
 def windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average available bikes per station per 5-minute window over all records (no watermark)."""
     return av.window_averages(av.usable_events(decoded_messages(spark, data_dir)))
 
 
 def bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed-ID to trip-ID bridge as left by applying every station information document."""
     return br.current_bridge(read_station_feed_docs(spark, data_dir))
 
 
@@ -51,10 +54,12 @@ def status_message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One status event per station per polled document, stamped with the poll time."""
     return feeds.flatten_snapshots(read_status_snapshots(spark, data_dir))
 
 
 def station_feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bridge row per station listed in each station information document."""
     return feeds.flatten_station_feed(read_station_feed_docs(spark, data_dir))
 
 
@@ -71,19 +76,23 @@ def snapshot_availability_windows(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def availability_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch form of the live metric: 5-minute window averages per station."""
     return windows(spark, data_dir)
 
 
 def latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent window start over all stations, and how many stations it holds."""
     return av.latest_window(windows(spark, data_dir))
 
 
 def empty_stations_now(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stations average zero bikes in the latest window (unmapped ones included)."""
     w = windows(spark, data_dir)
     return av.empty_stations_now(w, av.latest_window(w))
 
 
 def empty_stations_detail(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
+    """The empty stations of the latest window, named through the bridge, with a New York label."""
     w = windows(spark, data_dir)
     return av.empty_stations_detail(
         w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
@@ -91,6 +100,7 @@ def empty_stations_detail(spark: SparkSession, data_dir: str, stations: DataFram
 
 
 def lowest_availability(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
+    """The ten mapped stations with the fewest bikes (rounded) in the latest window."""
     w = windows(spark, data_dir)
     return av.lowest_availability(
         w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
@@ -98,6 +108,7 @@ def lowest_availability(spark: SparkSession, data_dir: str, stations: DataFrame
 
 
 def highest_availability(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
+    """The ten mapped stations with the most bikes (rounded) in the latest window."""
     w = windows(spark, data_dir)
     return av.highest_availability(
         w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
@@ -105,12 +116,14 @@ def highest_availability(spark: SparkSession, data_dir: str, stations: DataFrame
 
 
 def chronic_shortage(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
+    """The ten mapped stations with the most empty windows over all history, with hours empty."""
     return av.chronic_shortage(
         windows(spark, data_dir), bridge(spark, data_dir), _stations(spark, data_dir, stations)
     )
 
 
 def live_dashboard_snapshot(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
+    """Empty count and both top-ten lists from one pinned window, so they agree."""
     w = windows(spark, data_dir)
     return av.live_dashboard_snapshot(
         w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
@@ -118,6 +131,7 @@ def live_dashboard_snapshot(spark: SparkSession, data_dir: str, stations: DataFr
 
 
 def availability_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station and UTC day summarising its windows, for retiring old windows."""
     return av.daily_rollup(windows(spark, data_dir))
 
 
@@ -137,6 +151,7 @@ def availability_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly micro-batch: records used, dropped as late, unusable, and the watermark."""
     return av.late_records_report(_classified(spark, data_dir))
 
 
@@ -144,22 +159,27 @@ def late_records_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naming history per feed station as validity intervals."""
     return br.station_history(read_station_feed_docs(spark, data_dir))
 
 
 def id_bridge_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trip-side station IDs the live feed reaches, directly and through the bridge."""
     return br.match_rates(trips.stations(spark, data_dir), windows(spark, data_dir), bridge(spark, data_dir))
 
 
 def station_id_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten station IDs from each side, to see why the two ID schemes never match."""
     return br.station_id_samples(windows(spark, data_dir), trips.stations(spark, data_dir))
 
 
 def unmapped_live_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live stations without a bridge row, which vanish from every bridged panel."""
     return br.unmapped_live_stations(windows(spark, data_dir), bridge(spark, data_dir))
 
 
 def unbridged_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-side stations no feed station maps to, with their trip starts."""
     s = trips.silver(spark, data_dir)
     return br.unbridged_trip_stations(
         marts.dim_station(marts.station_sightings(s)), marts.fact_trips(s), bridge(spark, data_dir)
@@ -170,14 +190,17 @@ def unbridged_trip_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebalancing_events(spark: SparkSession, data_dir: str, min_jump: int = 10) -> DataFrame:
+    """Consecutive reports of a station whose bike count jumped by at least ``min_jump``."""
     return rebalancing.rebalancing_events(decoded_messages(spark, data_dir, keep_broker_columns=True), min_jump)
 
 
 def empty_station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chronically empty stations grouped into 1 km grid cells, to plan rebalancing."""
     return clusters.empty_station_clusters(windows(spark, data_dir), read_station_feed_docs(spark, data_dir))
 
 
 def demand_vs_availability_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures per trip-side station and hour of day against availability in that hour."""
     return demand.demand_vs_availability_hourly(
         trips.fact(spark, data_dir), windows(spark, data_dir), bridge(spark, data_dir)
     )

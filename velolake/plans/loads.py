@@ -85,6 +85,7 @@ def write_silver(lake: Lake, silver: DataFrame) -> None:
 
 
 def silver_for_month(raw: DataFrame, source_month: str, columns: list[str] | None = None) -> DataFrame:
+    """Silver rows of one monthly load."""
     return cleaning.clean_trips(raw.where(F.col("source_month") == F.lit(source_month)), columns)
 
 
@@ -153,6 +154,7 @@ def fact_incremental_load(lake: Lake, new_fact: DataFrame) -> int:
 
 
 def fact_trips_full_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Rebuild the fact table from every Silver row, replacing it in full; read it back."""
     lake = _lake(spark, "fact-full", lake_dir)
     raw = read_trip_records(spark, data_dir)
     fact_full_refresh(lake, cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS))
@@ -214,6 +216,7 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_station_refs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose start or end station is missing from the station dimension."""
     silver = cleaning.clean_trips(read_trip_records(spark, data_dir))
     return quality.orphan_station_refs(
         marts.fact_trips(silver), marts.dim_station(marts.station_sightings(silver))

@@ -14,6 +14,7 @@ from velolake.sources.tables import read_trip_records
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows of every monthly load."""
     return cleaning.clean_trips(read_trip_records(spark, data_dir))
 
 
@@ -24,10 +25,12 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end station sightings of every Silver trip."""
     return marts.station_sightings(silver(spark, data_dir))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station dimension built from every sighting."""
     return marts.dim_station(sightings(spark, data_dir))
 
 
@@ -45,10 +48,12 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each Silver trip's start and end as station sightings."""
     return sightings(spark, data_dir)
 
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per trip-side station ID with its latest name and coordinates."""
     return stations(spark, data_dir)
 
 
@@ -56,19 +61,23 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten station names with the most trip starts."""
     s = silver(spark, data_dir)
     return analytics.busiest_stations(marts.fact_trips(s), marts.dim_station(marts.station_sightings(s)))
 
 
 def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar day, through the calendar dimension."""
     return analytics.trips_by_day(fact(spark, data_dir), marts.dim_date(spark))
 
 
 def rider_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and share of trips for members and casual riders."""
     return analytics.rider_split(fact(spark, data_dir))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip durations up to 80 minutes in 40 two-minute bins."""
     return analytics.duration_histogram(fact(spark, data_dir))
 
 
@@ -76,39 +85,48 @@ def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour of day for three chosen dates side by side, to spot missing hours."""
     return analytics.hourly_pivot(fact(spark, data_dir))
 
 
 def daily_trips_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per day and region over a date range, to check both regions arrived."""
     return analytics.daily_trips_by_region(fact(spark, data_dir))
 
 
 def silver_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows by region and actual trip month, exposing rows leaked across months."""
     return analytics.silver_month_audit(silver(spark, data_dir))
 
 
 def month_leak_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows whose trip month differs from the monthly load that brought them."""
     return analytics.month_leak_rows(silver(spark, data_dir))
 
 
 def invalid_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows rejected by the valid-trip rule, each with its reason."""
     return cleaning.invalid_trip_rows(read_trip_records(spark, data_dir))
 
 
 def dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly load: raw, valid and kept rows, and copies removed."""
     return cleaning.dedup_report(read_trip_records(spark, data_dir))
 
 
 def bronze_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, distinct rides, unusable times and the span of start times."""
     return cleaning.bronze_file_counts(read_trip_records(spark, data_dir))
 
 
 def station_rename_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip-side stations seen under several names, with the name the dimension keeps."""
     sig = sightings(spark, data_dir)
     return analytics.station_rename_audit(sig, marts.dim_station(sig))
 
 
 def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride IDs occurring more than once in the fully built fact table."""
     return analytics.duplicate_ride_ids(fact(spark, data_dir))
 
 
@@ -116,34 +134,42 @@ def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by wall-clock hour of day."""
     return analytics.hourly_demand(fact(spark, data_dir))
 
 
 def hourly_demand_by_rider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips by hour of day, split by rider type."""
     return analytics.hourly_demand_by_rider(fact(spark, data_dir))
 
 
 def weekday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trips per day on weekdays against weekends."""
     return analytics.weekday_weekend_demand(fact(spark, data_dir), marts.dim_date(spark))
 
 
 def rider_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member and casual trips and shares per trip month and region."""
     return analytics.rider_share_by_month(fact(spark, data_dir))
 
 
 def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, arrivals and net flow per station and day."""
     return analytics.station_daily_flow(fact(spark, data_dir))
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most travelled start-to-end station pairs with their mean duration."""
     return analytics.top_routes(fact(spark, data_dir))
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: approximate median, 90th and 99th percentile trip duration."""
     return analytics.approx_trip_duration_quantiles(fact(spark, data_dir))
 
 
 def approx_active_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: approximate number of distinct stations used at either trip end."""
     return analytics.approx_active_stations_per_day(fact(spark, data_dir))
 
 
