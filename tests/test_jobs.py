@@ -116,3 +116,12 @@ def test_published_messages_round_trip(spark, sf_dir):
 def test_jdbc_panel_equals_lake_panel(spark, sf_dir):
     got = spark_rows(federated.jdbc_live_join(spark, sf_dir))
     assert_same_rows(got, spark_rows(live.lowest_availability(spark, sf_dir)), ordered=True)
+
+
+def test_reference_refresh_resumes_without_rewriting(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="bridge-")
+    first = sorted(tuple(r) for r in refresh.station_reference_refresh(spark, sf_dir, out_dir=out).collect())
+    again = sorted(tuple(r) for r in refresh.station_reference_refresh(spark, sf_dir, out_dir=out).collect())
+    assert first == again
+    log = spark.read.parquet(f"{out}/refresh_log")
+    assert log.count() == log.select("doc").distinct().count()

@@ -56,10 +56,15 @@ def main(argv: list[str] | None = None) -> int:
     query = sub.add_parser("query", help="run a registered panel or audit")
     query.add_argument("name")
     query.add_argument("--data-dir", required=True)
-    query.add_argument("--output", help="Parquet folder to write; shows the rows when omitted")
+    query.add_argument("--output", help="new Parquet folder to write; shows the rows when omitted")
 
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI (off by default)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"velolake-{args.command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"velolake-{args.command}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
 
     if args.command == "monthly-load":
         start = dt.date.fromisoformat(args.interval_start) if args.interval_start else None
@@ -88,7 +93,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown query {args.name!r}; known: {', '.join(sorted(panels))}")
         df = panels[args.name](spark, args.data_dir)
         if args.output:
-            df.write.mode("overwrite").parquet(args.output)
+            df.write.parquet(args.output)  # fails rather than replace an existing folder
         else:
             df.show(50, truncate=False)
     return 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.status import decode_status
 from velolake.operators import bridge as br
+from velolake.operators import merge
 from velolake.session import new_run_dir
 from velolake.sources.feeds import snapshot_messages
 from velolake.sources.tables import read_station_feed_docs, read_status_snapshots
@@ -36,21 +37,52 @@ def refresh(spark: SparkSession, table_root: str, version: int, current: DataFra
     return spark.read.schema(BRIDGE_SCHEMA).parquet(path), (version, stamp, elements, listed.count(), "ok")
 
 
+def _existing_versions(table_root: str) -> list[int]:
+    from velolake.sources.archives import filesystem_for
+    from pyarrow import fs
+
+    filesystem, base = filesystem_for(table_root)
+    info = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
+    return sorted(
+        int(i.base_name.split("=", 1)[1])
+        for i in info
+        if i.type == fs.FileType.Directory and i.base_name.startswith("version=")
+    )
+
+
 def station_reference_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply every station information document in time order; return the final bridge table."""
+    """Apply every station information document in time order; return the final bridge table.
+
+    Resumable: when ``out_dir`` already holds versions, the refresh continues from
+    the newest one and skips documents its log records as applied, so a rerun
+    after a failure neither repeats nor rewrites earlier refreshes.
+    """
     root = out_dir or new_run_dir(spark, "station-reference")
     table_root = f"{root}/station_reference"
+    log_root = f"{root}/refresh_log"
     docs = br.distinct_documents(read_station_feed_docs(spark, data_dir)).withColumn("_doc", br.document_id())
-    staged = f"{root}/documents"
+    versions = _existing_versions(table_root)
+    table, done = None, set()
+    if versions:
+        table = spark.read.schema(BRIDGE_SCHEMA).parquet(f"{table_root}/version={versions[-1]:06d}")
+        if merge.path_exists(log_root):
+            done = {r["doc"] for r in spark.read.parquet(log_root).select("doc").collect()}
+    staged = f"{root}/documents-{len(versions):06d}"
     docs.write.mode("overwrite").parquet(staged)
     docs = spark.read.parquet(staged)
     # One row per daily document: the refresh schedule, not the data, sets this count.
-    order = [r["_doc"] for r in docs.select("_doc", "last_updated").orderBy("last_updated", "_doc").collect()]
-    table, log = None, []
-    for i, doc_id in enumerate(order, start=1):
-        table, entry = refresh(spark, table_root, i, table, docs.where(F.col("_doc") == doc_id).drop("_doc"))
-        log.append(entry)
-    spark.createDataFrame(log, REFRESH_LOG_SCHEMA).write.mode("overwrite").parquet(f"{root}/refresh_log")
+    order = [
+        r["_doc"]
+        for r in docs.select("_doc", "last_updated").orderBy("last_updated", "_doc").collect()
+        if r["_doc"] not in done
+    ]
+    version = versions[-1] if versions else 0
+    for doc_id in order:
+        version += 1
+        table, entry = refresh(spark, table_root, version, table, docs.where(F.col("_doc") == doc_id).drop("_doc"))
+        spark.createDataFrame([entry + (doc_id,)], REFRESH_LOG_SCHEMA + ", doc string").write.mode(
+            "append"
+        ).parquet(log_root)
     if table is None:
         return spark.createDataFrame([], BRIDGE_SCHEMA)
     return table
