@@ -165,16 +165,43 @@ def chronic_shortage(availability, bridge, stations, k: int = 10) -> DataFrame:
     )
 
 
-def live_dashboard_snapshot(availability, pinned, bridge, stations, k: int = 10) -> DataFrame:
-    """The empty count and both top-k lists from one pinned window, with one label."""
-    label = new_york_label("window_start")
-    empty = empty_count(availability, pinned).select(
+def latest_mapped(availability: DataFrame, pinned: DataFrame, bridge: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every row of the pinned window with its bridge entry and names (NULL when unmapped).
+
+    One row per station that reported in the window: the input every
+    latest-window panel can be derived from.
+    """
+    return _mapped(at_latest_window(availability, pinned), bridge, stations, "left")
+
+
+def top_from_mapped(mapped: DataFrame, lowest: bool, k: int = 10) -> DataFrame:
+    """The lowest or highest list from :func:`latest_mapped` rows (mapped stations only)."""
+    rows = mapped.where(F.col("gbfs_station_id").isNotNull()).withColumn(
+        "rounded", F.round("avg_bikes_available", 0)
+    )
+    first = F.col("rounded").asc_nulls_last() if lowest else F.col("rounded").desc_nulls_last()
+    order = [first, F.col("short_name").asc_nulls_last(), F.col("gbfs_station_id").asc_nulls_last()]
+    return top_k_ranked(rows, k, order).select(
+        "rank",
+        "display_name",
+        F.col("short_name").alias("station_id"),
+        F.col("rounded").alias("avg_bikes_available"),
+        "window_start",
+    )
+
+
+def dashboard_from_mapped(mapped: DataFrame, k: int = 10) -> DataFrame:
+    """The empty count and both top-k lists from one set of pinned-window rows, with one label."""
+    empty = mapped.agg(
+        F.count(F.when(is_empty(), F.lit(1))).cast("double").alias("value"),
+        F.max("window_start").alias("window_start"),
+    ).select(
         F.lit("empty_count").alias("panel"),
         F.lit(0).cast("int").alias("rank"),
         F.lit(None).cast("string").alias("display_name"),
         F.lit(None).cast("string").alias("station_id"),
-        F.col("cnt").cast("double").alias("value"),
-        F.col("latest_window_start").alias("window_start"),
+        "value",
+        "window_start",
     )
 
     def panel(name: str, df: DataFrame) -> DataFrame:
@@ -187,11 +214,15 @@ def live_dashboard_snapshot(availability, pinned, bridge, stations, k: int = 10)
             "window_start",
         )
 
-    lists = panel("lowest", lowest_availability(availability, pinned, bridge, stations, k)).unionByName(
-        panel("highest", highest_availability(availability, pinned, bridge, stations, k))
+    both = empty.unionByName(panel("lowest", top_from_mapped(mapped, True, k))).unionByName(
+        panel("highest", top_from_mapped(mapped, False, k))
     )
-    both = empty.unionByName(lists)
-    return both.withColumn("window_label", label)
+    return both.withColumn("window_label", new_york_label("window_start"))
+
+
+def live_dashboard_snapshot(availability, pinned, bridge, stations, k: int = 10) -> DataFrame:
+    """The empty count and both top-k lists from one pinned window, with one label."""
+    return dashboard_from_mapped(latest_mapped(availability, pinned, bridge, stations), k)
 
 
 def daily_rollup(availability: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from velolake.operators import availability as av
 from velolake.operators import bridge as br
 from velolake.operators import clusters, demand, marts, rebalancing
 from velolake.plans import trips
+from velolake.session import checkpointed
 from velolake.sources import feeds
 from velolake.sources.tables import (
     read_station_feed_docs,
@@ -123,11 +124,15 @@ def chronic_shortage(spark: SparkSession, data_dir: str, stations: DataFrame | N
 
 
 def live_dashboard_snapshot(spark: SparkSession, data_dir: str, stations: DataFrame | None = None) -> DataFrame:
-    """Empty count and both top-ten lists from one pinned window, so they agree."""
+    """Empty count and both top-ten lists from one pinned window, so they agree.
+
+    The pinned window's rows, with bridge and names attached, are computed once
+    and checkpointed (one row per reporting station); the three panels are
+    derived from that small table instead of each re-reading the history.
+    """
     w = windows(spark, data_dir)
-    return av.live_dashboard_snapshot(
-        w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations)
-    )
+    mapped = av.latest_mapped(w, av.latest_window(w), bridge(spark, data_dir), _stations(spark, data_dir, stations))
+    return av.dashboard_from_mapped(checkpointed(mapped))
 
 
 def availability_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,6 +36,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/velolake/{label}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the checkpoint folder, with its lineage cut."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 
