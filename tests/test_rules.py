@@ -273,3 +273,17 @@ def test_live_panels_accept_a_stored_dimension(spark, small_dir):
     a = sorted(tuple(r) for r in live.lowest_availability(spark, small_dir, stations=stored).collect())
     b = sorted(tuple(r) for r in live.lowest_availability(spark, small_dir).collect())
     assert a == b
+
+
+def test_trip_panels_accept_a_stored_fact_table(spark, small_dir):
+    import tempfile
+
+    from velolake.plans import loads, trips
+
+    lake = loads.Lake(spark, tempfile.mkdtemp(prefix="lake-"))
+    loads.fact_trips_full_refresh(spark, small_dir, lake_dir=lake.root).collect()
+    stored = lake.read_fact()
+    for panel in (trips.rider_split, trips.trips_by_day, trips.top_routes, trips.hourly_pivot):
+        a = sorted(tuple(r) for r in panel(spark, small_dir, fact_table=stored).collect())
+        b = sorted(tuple(r) for r in panel(spark, small_dir).collect())
+        assert a == b, panel.__name__

@@ -2,7 +2,9 @@
 
 ``data_dir`` holds the landed tables (``trip_records.parquet`` ...).  Queries on
 "the fact table" use the full rebuild of ``fact_trips`` from every source month,
-which equals the table written by the full-refresh job.
+which equals the table written by the full-refresh job.  Where a deployment keeps
+that table (``velolake.plans.loads.Lake.read_fact``), panels take it as
+``fact_table=`` and skip the rebuild.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.fact_trips(cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS))
 
 
+def _fact(spark: SparkSession, data_dir: str, fact_table: DataFrame | None) -> DataFrame:
+    return fact_table if fact_table is not None else fact(spark, data_dir)
+
+
 def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start and end station sightings of every Silver trip."""
     return marts.station_sightings(silver(spark, data_dir))
@@ -66,32 +72,32 @@ def busiest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.busiest_stations(marts.fact_trips(s), marts.dim_station(marts.station_sightings(s)))
 
 
-def trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_day(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips per calendar day, through the calendar dimension."""
-    return analytics.trips_by_day(fact(spark, data_dir), marts.dim_date(spark))
+    return analytics.trips_by_day(_fact(spark, data_dir, fact_table), marts.dim_date(spark))
 
 
-def rider_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_split(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips and share of trips for members and casual riders."""
-    return analytics.rider_split(fact(spark, data_dir))
+    return analytics.rider_split(_fact(spark, data_dir, fact_table))
 
 
-def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_histogram(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trip durations up to 80 minutes in 40 two-minute bins."""
-    return analytics.duration_histogram(fact(spark, data_dir))
+    return analytics.duration_histogram(_fact(spark, data_dir, fact_table))
 
 
 # --- audits -------------------------------------------------------------------
 
 
-def hourly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_pivot(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips per hour of day for three chosen dates side by side, to spot missing hours."""
-    return analytics.hourly_pivot(fact(spark, data_dir))
+    return analytics.hourly_pivot(_fact(spark, data_dir, fact_table))
 
 
-def daily_trips_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_trips_by_region(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips per day and region over a date range, to check both regions arrived."""
-    return analytics.daily_trips_by_region(fact(spark, data_dir))
+    return analytics.daily_trips_by_region(_fact(spark, data_dir, fact_table))
 
 
 def silver_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,54 +131,54 @@ def station_rename_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.station_rename_audit(sig, marts.dim_station(sig))
 
 
-def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_ride_ids(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Ride IDs occurring more than once in the fully built fact table."""
-    return analytics.duplicate_ride_ids(fact(spark, data_dir))
+    return analytics.duplicate_ride_ids(_fact(spark, data_dir, fact_table))
 
 
 # --- demand -------------------------------------------------------------------
 
 
-def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips by wall-clock hour of day."""
-    return analytics.hourly_demand(fact(spark, data_dir))
+    return analytics.hourly_demand(_fact(spark, data_dir, fact_table))
 
 
-def hourly_demand_by_rider(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_demand_by_rider(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Trips by hour of day, split by rider type."""
-    return analytics.hourly_demand_by_rider(fact(spark, data_dir))
+    return analytics.hourly_demand_by_rider(_fact(spark, data_dir, fact_table))
 
 
-def weekday_weekend_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_weekend_demand(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Average trips per day on weekdays against weekends."""
-    return analytics.weekday_weekend_demand(fact(spark, data_dir), marts.dim_date(spark))
+    return analytics.weekday_weekend_demand(_fact(spark, data_dir, fact_table), marts.dim_date(spark))
 
 
-def rider_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_share_by_month(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Member and casual trips and shares per trip month and region."""
-    return analytics.rider_share_by_month(fact(spark, data_dir))
+    return analytics.rider_share_by_month(_fact(spark, data_dir, fact_table))
 
 
-def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_daily_flow(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Departures, arrivals and net flow per station and day."""
-    return analytics.station_daily_flow(fact(spark, data_dir))
+    return analytics.station_daily_flow(_fact(spark, data_dir, fact_table))
 
 
-def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """The ten most travelled start-to-end station pairs with their mean duration."""
-    return analytics.top_routes(fact(spark, data_dir))
+    return analytics.top_routes(_fact(spark, data_dir, fact_table))
 
 
-def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_trip_duration_quantiles(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Per day: approximate median, 90th and 99th percentile trip duration."""
-    return analytics.approx_trip_duration_quantiles(fact(spark, data_dir))
+    return analytics.approx_trip_duration_quantiles(_fact(spark, data_dir, fact_table))
 
 
-def approx_active_stations_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_stations_per_day(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Per day: approximate number of distinct stations used at either trip end."""
-    return analytics.approx_active_stations_per_day(fact(spark, data_dir))
+    return analytics.approx_active_stations_per_day(_fact(spark, data_dir, fact_table))
 
 
-def rideable_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def rideable_share_by_month(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Classic against electric bikes: trips and share per trip month and region."""
-    return analytics.rideable_share_by_month(fact(spark, data_dir))
+    return analytics.rideable_share_by_month(_fact(spark, data_dir, fact_table))
