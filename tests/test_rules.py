@@ -287,3 +287,15 @@ def test_trip_panels_accept_a_stored_fact_table(spark, small_dir):
         a = sorted(tuple(r) for r in panel(spark, small_dir, fact_table=stored).collect())
         b = sorted(tuple(r) for r in panel(spark, small_dir).collect())
         assert a == b, panel.__name__
+
+
+def test_command_line_writes_a_new_folder(spark, small_dir):
+    import tempfile
+
+    from velolake.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="cli-") + "/rider_split"
+    assert main(["query", "rider_split", "--data-dir", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 2
+    with pytest.raises(Exception):
+        main(["query", "rider_split", "--data-dir", small_dir, "--output", out])
