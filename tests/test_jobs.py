@@ -125,3 +125,14 @@ def test_reference_refresh_resumes_without_rewriting(spark, sf_dir):
     assert first == again
     log = spark.read.parquet(f"{out}/refresh_log")
     assert log.count() == log.select("doc").distinct().count()
+
+
+def test_compacted_table_reads_the_same(spark):
+    import datetime as dt2
+
+    replay = stream.HourlyReplay(spark, tempfile.mkdtemp(prefix="compact-"))
+    for hour, pairs in enumerate(STEPS[:2]):
+        replay.append_hour(_records(spark, hour, pairs), dt2.datetime(2026, 9, 1, hour))
+        replay.catch_up()
+    compacted = st.compact_keyed_table(spark, replay.table, replay.root + "/compacted")
+    assert sorted(tuple(r) for r in compacted.collect()) == sorted(tuple(r) for r in replay.table_now().collect())

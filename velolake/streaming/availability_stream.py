@@ -134,12 +134,28 @@ def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
             rows = None
     if rows is None:  # the table has no files until a batch emits rows
         rows = spark.createDataFrame([], KEYED_TABLE_SCHEMA)
+    # A key appears at most once per batch, so max_by over batch_id never ties; its
+    # fixed-width buffers keep this a hash aggregate however long the table grows.
     latest = rows.groupBy("station_id", "window_start").agg(
-        F.max(F.struct("batch_id", "window_end", "avg_bikes_available")).alias("_r")
+        F.max_by("window_end", "batch_id").alias("window_end"),
+        F.max_by("avg_bikes_available", "batch_id").alias("avg_bikes_available"),
+        F.max("batch_id").alias("batch_id"),
     )
-    return latest.select(
-        "station_id",
-        "window_start",
-        F.col("_r.window_end").alias("window_end"),
-        F.col("_r.avg_bikes_available").alias("avg_bikes_available"),
+    return latest.select("station_id", "window_start", "window_end", "avg_bikes_available")
+
+
+def compact_keyed_table(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
+    """Write the table's current rows (one per key) to ``out_path`` as a single batch.
+
+    Readers of the compacted copy see the same rows as readers of the original,
+    without merging every micro-batch again.  The batch id kept is the highest
+    one compacted, so later micro-batches still win over it.
+    """
+    rows = spark.read.schema(KEYED_TABLE_SCHEMA).parquet(table_path)
+    latest = rows.groupBy("station_id", "window_start").agg(
+        F.max_by("window_end", "batch_id").alias("window_end"),
+        F.max_by("avg_bikes_available", "batch_id").alias("avg_bikes_available"),
+        F.max("batch_id").alias("batch_id"),
     )
+    latest.write.partitionBy("batch_id").parquet(out_path)
+    return read_keyed_table(spark, out_path)
