@@ -10,6 +10,8 @@ is the number of distinct header layouts, not the number of files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,11 +26,9 @@ RAW_TEXT_COLUMNS = ["source_file"] + TRIP_COLUMNS
 
 
 def extract(spark: SparkSession, data_dir: str, root: str, layout: str) -> DataFrame:
-    """Unpack every archive under ``root/files`` and return the manifest, written once."""
-    manifest_path = f"{root}/manifest"
-    unpack_archives(read_trip_archives(spark, data_dir), f"{root}/files", layout).write.mode(
-        "overwrite"
-    ).parquet(manifest_path)
+    """Unpack every archive under ``root/files`` and return the manifest, written once per run."""
+    manifest_path = f"{root}/manifest-{uuid.uuid4().hex}"
+    unpack_archives(read_trip_archives(spark, data_dir), f"{root}/files", layout).write.parquet(manifest_path)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
 
 

@@ -194,7 +194,7 @@ def fact_trips_by_month_write(
     raw = read_trip_records(spark, data_dir)
     marts.fact_trips(cleaning.clean_trips(raw, cleaning.FACT_SOURCE_COLUMNS)).write.parquet(staged)
     fact = spark.read.parquet(staged)
-    fact.write.mode("overwrite").partitionBy(*FACT_PARTITIONS).parquet(lake.fact_path)
+    fact.write.partitionBy(*FACT_PARTITIONS).parquet(lake.fact_path)
     merge.write_partitions(
         fact.where(F.col("trip_month") == F.lit(rewrite_month)), lake.fact_path, FACT_PARTITIONS
     )
@@ -247,7 +247,7 @@ def ci_sample_export(spark: SparkSession, data_dir: str, lake_dir: str | None =
     path = f"{lake.root}/ci_sample"
     sample = stratified_sample(cleaning.clean_trips(read_trip_records(spark, data_dir)))
     # The sample is bounded (per_stratum rows per stratum), so one file is safe.
-    sample.select(*cleaning.SILVER_COLUMNS).coalesce(1).write.mode("overwrite").parquet(path)
+    sample.select(*cleaning.SILVER_COLUMNS).coalesce(1).write.parquet(path)
     back = spark.read.parquet(path)
     return back.groupBy("region", "source_month").agg(F.count(F.lit(1)).alias("sample_rows"))
 

@@ -9,6 +9,8 @@ station, so a version is small however many trips or status records exist.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def refresh(spark: SparkSession, table_root: str, version: int, current: DataFra
     if br.duplicate_listings(listed).limit(1).count() > 0:
         return current, (version, stamp, elements, 0, "failed: station listed twice")
     path = f"{table_root}/version={version:06d}"
-    new_table.select(*br.BRIDGE_COLUMNS).write.mode("overwrite").parquet(path)
+    new_table.select(*br.BRIDGE_COLUMNS).write.parquet(path)
     return spark.read.schema(BRIDGE_SCHEMA).parquet(path), (version, stamp, elements, listed.count(), "ok")
 
 
@@ -67,8 +69,8 @@ def station_reference_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         table = spark.read.schema(BRIDGE_SCHEMA).parquet(f"{table_root}/version={versions[-1]:06d}")
         if merge.path_exists(log_root):
             done = {r["doc"] for r in spark.read.parquet(log_root).select("doc").collect()}
-    staged = f"{root}/documents-{len(versions):06d}"
-    docs.write.mode("overwrite").parquet(staged)
+    staged = f"{root}/documents-{uuid.uuid4().hex}"
+    docs.write.parquet(staged)
     docs = spark.read.parquet(staged)
     # One row per daily document: the refresh schedule, not the data, sets this count.
     order = [

@@ -50,7 +50,7 @@ class HourlyReplay:
 
         staged = f"{self.root}/staging/hour={index:06d}"
         batch = with_batch_hour(messages).where(F.col("batch_hour") == F.lit(hour)).drop("batch_hour")
-        batch.write.mode("overwrite").parquet(staged)
+        batch.write.parquet(staged)
         fs, base = filesystem_for(self.root)
         rel = posixpath.relpath(staged, self.root)
         fs.create_dir(posixpath.join(base, "topic"), recursive=True)
