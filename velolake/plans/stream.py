@@ -4,9 +4,10 @@
 publishes the records of each UTC clock hour to a topic folder and lets the
 streaming query process them, so each hour is one micro-batch.  Two ways:
 
-* :meth:`HourlyReplay.run` keeps one query running; each hour is written to a
-  staging folder and then moved into the topic in one rename, so the query
-  never sees half an hour, and ``processAllAvailable`` waits for it.
+* :meth:`HourlyReplay.run` keeps one query running; the records are staged
+  once, partitioned by hour, and each hour's folder is then moved into the
+  topic in one rename, so the query never sees half an hour, and
+  ``processAllAvailable`` waits for it.
 * :meth:`HourlyReplay.catch_up` starts the query with ``availableNow`` on the
   same checkpoint after each hour -- every step is a restart from the
   checkpoint, which is how recovery is exercised.
@@ -44,24 +45,45 @@ class HourlyReplay:
         batch = with_batch_hour(messages).where(F.col("batch_hour") == F.lit(hour)).drop("batch_hour")
         batch.write.mode("append").parquet(self.topic)
 
-    def publish_hour(self, messages: DataFrame, hour, index: int) -> None:
-        """Stage one hour's records, then move them into the topic in a single rename."""
+    def stage_hours(self, messages: DataFrame) -> list[int]:
+        """Write every record once, partitioned by its UTC hour; return the hours in order."""
+        from pyarrow import fs as pafs
+
         from velolake.sources.archives import filesystem_for
 
-        staged = f"{self.root}/staging/hour={index:06d}"
-        batch = with_batch_hour(messages).where(F.col("batch_hour") == F.lit(hour)).drop("batch_hour")
-        batch.write.parquet(staged)
-        fs, base = filesystem_for(self.root)
-        rel = posixpath.relpath(staged, self.root)
-        fs.create_dir(posixpath.join(base, "topic"), recursive=True)
-        fs.move(posixpath.join(base, rel), posixpath.join(base, "topic", f"hour={index:06d}"))
+        staged = f"{self.root}/staging-all"
+        tagged = with_batch_hour(messages).withColumn(
+            "hour", (F.unix_seconds("batch_hour") / 3600).cast("long")
+        )
+        tagged.drop("batch_hour").write.partitionBy("hour").parquet(staged)
+        filesystem, base = filesystem_for(staged)
+        found = filesystem.get_file_info(pafs.FileSelector(base))
+        return sorted(
+            int(i.base_name.split("=", 1)[1])
+            for i in found
+            if i.type == pafs.FileType.Directory and i.base_name.startswith("hour=")
+        )
+
+    def release_hour(self, hour: int) -> None:
+        """Move one staged hour into the topic folder in a single rename."""
+        from velolake.sources.archives import filesystem_for
+
+        filesystem, base = filesystem_for(self.root)
+        filesystem.create_dir(posixpath.join(base, "topic"), recursive=True)
+        filesystem.move(
+            posixpath.join(base, "staging-all", f"hour={hour}"), posixpath.join(base, "topic", f"hour={hour}")
+        )
 
     def run(self, messages: DataFrame) -> None:
-        """Process every hour as one micro-batch of a single running query."""
-        hours = self.hours(messages)
+        """Process every hour as one micro-batch of a single running query.
+
+        The records are read and staged once, partitioned by hour; each step then
+        only renames one hour's folder into the topic.
+        """
+        hours = self.stage_hours(messages)
         if not hours:
             return
-        self.publish_hour(messages, hours[0], 0)
+        self.release_hour(hours[0])
         query = stream.start(
             stream.read_topic_files(self.spark, self.topic),
             self.table,
@@ -71,8 +93,8 @@ class HourlyReplay:
         )
         try:
             query.processAllAvailable()
-            for index, hour in enumerate(hours[1:], start=1):
-                self.publish_hour(messages, hour, index)
+            for hour in hours[1:]:
+                self.release_hour(hour)
                 query.processAllAvailable()
         finally:
             query.stop()
