@@ -299,3 +299,16 @@ def test_command_line_writes_a_new_folder(spark, small_dir):
     assert spark.read.parquet(out).count() == 2
     with pytest.raises(Exception):
         main(["query", "rider_split", "--data-dir", small_dir, "--output", out])
+
+
+def test_live_panels_on_no_windows(spark, small_dir):
+    from velolake.plans import live
+
+    empty = spark.createDataFrame(
+        [], "station_id string, window_start timestamp, window_end timestamp, avg_bikes_available double"
+    )
+    stations = spark.createDataFrame([], "station_id string, station_name string, lat double, lng double")
+    pinned = av.latest_window(empty)
+    assert [tuple(r) for r in av.empty_stations_now(empty, pinned).collect()] == [(0,)]
+    snap = av.dashboard_from_mapped(av.latest_mapped(empty, pinned, live.bridge(spark, small_dir), stations)).collect()
+    assert [(r["panel"], r["value"], r["window_label"]) for r in snap] == [("empty_count", 0.0, None)]

@@ -74,14 +74,16 @@ def new_york_label(instant: Column | str) -> Column:
     """An instant as a New York label such as ``2026-07-01 11:20:00 AM EDT``.
 
     The 12-hour clock shows 12 for noon and midnight; the zone abbreviation is
-    EDT when the offset in force is -4 hours and EST otherwise.
+    EDT when the offset in force is -4 hours and EST otherwise.  A NULL instant
+    gives a NULL label.
     """
+    instant = _col(instant)
     utc = utc_wallclock(instant)
     local = F.convert_timezone(F.lit("UTC"), F.lit(DISPLAY_ZONE), utc)
     offset_hours = F.timestamp_diff("HOUR", utc, local)
     hour = F.hour(local)
     hour12 = F.when(hour % 12 == 0, F.lit(12)).otherwise(hour % 12)
-    return F.format_string(
+    label = F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d %s %s",
         F.year(local),
         F.month(local),
@@ -92,3 +94,4 @@ def new_york_label(instant: Column | str) -> Column:
         F.when(hour < 12, F.lit("AM")).otherwise(F.lit("PM")),
         F.when(offset_hours == -4, F.lit("EDT")).otherwise(F.lit("EST")),
     )
+    return F.when(instant.isNotNull(), label)

@@ -66,16 +66,13 @@ def is_empty() -> Column:
 
 
 def empty_count(availability: DataFrame, pinned: DataFrame) -> DataFrame:
-    """One row: the pinned window start and its number of stations averaging 0 bikes."""
-    latest = at_latest_window(availability, pinned)
-    per_window = (
-        latest.where(is_empty())
-        .groupBy(F.col("window_start").alias("latest_window_start"))
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    counted = pinned.select("latest_window_start").join(per_window, "latest_window_start", "left")
-    return counted.select(
-        "latest_window_start", F.coalesce(F.col("cnt"), F.lit(0)).cast("bigint").alias("cnt")
+    """One row: the pinned window start and its number of stations averaging 0 bikes.
+
+    A global aggregate, so the row exists (with 0) even when no window exists.
+    """
+    return at_latest_window(availability, pinned).agg(
+        F.max("window_start").alias("latest_window_start"),
+        F.count(F.when(is_empty(), F.lit(1))).cast("bigint").alias("cnt"),
     )
 
 

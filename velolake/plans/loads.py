@@ -135,6 +135,8 @@ def fact_incremental_load(lake: Lake, new_fact: DataFrame) -> int:
     added = spark.read.parquet(staged_path)
     n_added = added.count()
     if n_added == 0:
+        if target is None:  # a first run with nothing to load still creates the table
+            added.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(lake.fact_path)
         return 0
     if mark is not None:
         keys = added.select("ride_id").distinct()
