@@ -82,3 +82,15 @@ def test_june_reload_leaves_may_partitions_alone(spark, sf_dir):
     }
     for key, n in once.items():
         assert twice[key] == n
+
+
+def test_salted_sample_equals_single_stage_top_n(spark, sf_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    silver = loads.cleaning.clean_trips(loads.read_trip_records(spark, sf_dir))
+    order = [F.col(c).asc_nulls_first() for c in loads.cleaning.SILVER_COLUMNS if c not in loads.SILVER_PARTITIONS]
+    w = Window.partitionBy(*loads.SILVER_PARTITIONS).orderBy(*order)
+    direct = silver.withColumn("_n", F.row_number().over(w)).where("_n <= 150").drop("_n")
+    got = loads.stratified_sample(silver)
+    assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0

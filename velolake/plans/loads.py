@@ -228,16 +228,28 @@ def orphan_station_refs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the CI sample ---------------------------------------------------------------------------
 
 
+SAMPLE_SALT_BUCKETS = 64
+
+
 def stratified_sample(silver: DataFrame, per_stratum: int = SAMPLE_ROWS_PER_STRATUM) -> DataFrame:
     """At most ``per_stratum`` Silver rows per (region, source_month), unchanged.
 
-    A ``row_number() <= n`` filter, which Spark runs as a per-task top-n before
-    the shuffle, so a stratum holding most of the rows ships at most n rows per task.
+    The rows kept are each stratum's first ``per_stratum`` in a fixed order.  A
+    stratum may hold a large share of all rows, so the top-n runs in two
+    stages: first per (stratum, salt bucket of the ride ID), then per stratum
+    over at most ``per_stratum`` rows from each bucket.  Each stage is a
+    ``row_number() <= n`` filter that Spark also pre-limits per task before its
+    shuffle.  The result equals a single top-n per stratum, because every row of
+    a stratum's top-n is among its own bucket's top-n.
     """
     order = [F.col(c).asc_nulls_first() for c in cleaning.SILVER_COLUMNS if c not in SILVER_PARTITIONS]
-    w = Window.partitionBy(*SILVER_PARTITIONS).orderBy(*order)
+    salted = silver.withColumn("_salt", F.pmod(F.xxhash64("ride_id"), F.lit(SAMPLE_SALT_BUCKETS)))
+    per_bucket = Window.partitionBy(*SILVER_PARTITIONS, "_salt").orderBy(*order)
+    first = salted.withColumn("_n", F.row_number().over(per_bucket)).where(F.col("_n") <= per_stratum)
+    per_stratum_w = Window.partitionBy(*SILVER_PARTITIONS).orderBy(*order)
     return (
-        silver.withColumn("_n", F.row_number().over(w))
+        first.drop("_n", "_salt")
+        .withColumn("_n", F.row_number().over(per_stratum_w))
         .where(F.col("_n") <= per_stratum)
         .drop("_n")
     )
