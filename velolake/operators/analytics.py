@@ -67,7 +67,7 @@ def rider_split(fact: DataFrame) -> DataFrame:
     )
     # One row per rider type reaches this window, so the single partition is tiny.
     total = F.sum("trip_count").over(Window.partitionBy())
-    return counts.select("member_casual", "trip_count", (F.col("trip_count") / total).alias("share"))
+    return counts.select("member_casual", "trip_count", F.try_divide(F.col("trip_count"), total).alias("share"))
 
 
 def duration_histogram(fact: DataFrame) -> DataFrame:

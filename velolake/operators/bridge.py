@@ -112,24 +112,38 @@ def station_history(docs: DataFrame) -> DataFrame:
 def match_rates(trip_ids: DataFrame, live_ids: DataFrame, bridge: DataFrame) -> DataFrame:
     """How many trip-side station IDs the live feed reaches, directly and via ``short_name``.
 
-    Semi-joins against the distinct ID sets; the totals come from one count of
-    the trip-side IDs.
+    The distinct trip-side IDs are flagged by two left joins against the
+    distinct live IDs and bridge short names, counted in one aggregate and
+    turned into two rows.
     """
     ids = trip_ids.select("station_id").distinct()
-    live = live_ids.select("station_id").distinct()
-    short = bridge.where(F.col("short_name").isNotNull()).select(F.col("short_name").alias("station_id")).distinct()
-    direct = ids.join(live, "station_id", "left_semi").select(F.lit("direct").alias("method"))
-    bridged = ids.join(short, "station_id", "left_semi").select(F.lit("bridged").alias("method"))
-    matched = direct.unionByName(bridged).groupBy("method").agg(F.count(F.lit(1)).alias("matched"))
-    methods = ids.select(
-        F.explode(F.array(F.lit("direct"), F.lit("bridged"))).alias("method")
-    ).groupBy("method").agg(F.count(F.lit(1)).alias("total"))
-    out = methods.join(matched, "method", "left").select(
+    live = live_ids.select("station_id").distinct().withColumn("_direct", F.lit(1))
+    short = (
+        bridge.where(F.col("short_name").isNotNull())
+        .select(F.col("short_name").alias("station_id"))
+        .distinct()
+        .withColumn("_bridged", F.lit(1))
+    )
+    flagged = ids.join(live, "station_id", "left").join(short, "station_id", "left")
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count("_direct").alias("direct"),
+        F.count("_bridged").alias("bridged"),
+    )
+    rows = counts.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("direct").alias("method"), F.col("direct").alias("matched"), F.col("total")),
+                F.struct(F.lit("bridged").alias("method"), F.col("bridged").alias("matched"), F.col("total")),
+            )
+        ).alias("r")
+    ).select("r.*")
+    return rows.select(
         "method",
-        F.coalesce(F.col("matched"), F.lit(0)).cast("bigint").alias("matched"),
+        F.col("matched").cast("bigint").alias("matched"),
         F.col("total").cast("bigint").alias("total"),
+        F.try_divide(F.col("matched"), F.col("total")).alias("match_rate"),
     )
-    return out.withColumn("match_rate", F.col("matched") / F.col("total"))
 
 
 def unmapped_live_stations(availability: DataFrame, bridge: DataFrame) -> DataFrame:
