@@ -79,3 +79,77 @@ def test_demand_vs_availability_rows_are_keyed(spark, sf_dir):
     keys = [(r["station_id"], r["hour"]) for r in rows]
     assert len(keys) == len(set(keys))
     assert all(0 <= r["hour"] <= 23 and r["departures"] > 0 for r in rows)
+
+
+def test_demand_vs_availability_matches_pandas(spark, sf_dir):
+    import math
+    from zoneinfo import ZoneInfo
+
+    from velolake.plans import trips
+
+    fact = trips.fact(spark, sf_dir).select("start_station_id", "started_at", "start_date_key").toPandas()
+    fact = fact[fact["start_station_id"].notna()]
+    fact["hour"] = [t.hour for t in fact["started_at"]]
+    demand = fact.groupby(["start_station_id", "hour"]).agg(
+        departures=("started_at", "size"), days=("start_date_key", "nunique")
+    )
+    windows = live.availability_windows(spark, sf_dir).toPandas()
+    bridge = live.bridge(spark, sf_dir).toPandas()
+    bridge = bridge[bridge["short_name"].notna()][["gbfs_station_id", "short_name"]]
+    mapped = windows.merge(bridge, left_on="station_id", right_on="gbfs_station_id")
+    ny = ZoneInfo("America/New_York")
+    utc = __import__("datetime").timezone.utc
+    mapped["hour"] = [t.replace(tzinfo=utc).astimezone(ny).hour for t in mapped["window_start"]]
+    supply = mapped.groupby(["short_name", "hour"]).agg(
+        windows=("window_start", "size"),
+        avg=("avg_bikes_available", "mean"),
+        empty=("avg_bikes_available", lambda s: float((s == 0).sum()) / len(s)),
+    )
+    expected = {}
+    for (sid, hour), d in demand.iterrows():
+        if (sid, hour) in supply.index:
+            s = supply.loc[(sid, hour)]
+            expected[(sid, hour)] = (int(d["departures"]), d["departures"] / d["days"], int(s["windows"]), s["avg"], s["empty"])
+    got = {
+        (r["station_id"], r["hour"]): (r["departures"], r["avg_daily_departures"], r["windows"], r["avg_bikes_available"], r["empty_window_share"])
+        for r in live.demand_vs_availability_hourly(spark, sf_dir).collect()
+    }
+    assert set(got) == set(expected)
+    for key, values in got.items():
+        for a, b in zip(values, expected[key]):
+            assert (a is None and (b is None or (isinstance(b, float) and math.isnan(b)))) or abs(a - b) < 1e-9, key
+
+
+def test_empty_station_clusters_match_pandas(spark, sf_dir):
+    import math
+
+    windows = live.availability_windows(spark, sf_dir).toPandas()
+    per = windows.groupby("station_id").agg(
+        n=("window_start", "size"), e=("avg_bikes_available", lambda s: int((s == 0).sum()))
+    )
+    chronic = per[(per["e"] > 0) & (per["e"] >= per["n"] * 0.2)]
+    docs = spark.read.parquet(f"{sf_dir}/station_feed_docs.parquet").dropDuplicates().collect()
+    latest = {}
+    for d in docs:
+        for s in d["data"]["stations"]:
+            if s["station_id"] is None or s["lat"] is None or s["lon"] is None:
+                continue
+            key = (d["last_updated"], s["lat"], s["lon"])
+            if s["station_id"] not in latest or key > latest[s["station_id"]]:
+                latest[s["station_id"]] = key
+    cells = {}
+    step = 1000.0 / 111320.0
+    for sid, row in chronic.iterrows():
+        if sid not in latest:
+            continue
+        _, lat, lon = latest[sid]
+        lon_step = step / max(math.cos(math.radians(lat)), math.cos(math.radians(80)))
+        cell = f"{math.floor(lat / step)}:{math.floor(lon / lon_step)}"
+        cells.setdefault(cell, []).append((sid, int(row["e"]), int(row["n"])))
+    got = {r["cluster_id"]: r for r in live.empty_station_clusters(spark, sf_dir).collect()}
+    assert set(got) == set(cells)
+    for cell, members in cells.items():
+        r = got[cell]
+        assert r["station_ids"] == sorted(m[0] for m in members)
+        assert r["empty_windows"] == sum(m[1] for m in members)
+        assert abs(r["empty_share"] - sum(m[1] for m in members) / sum(m[2] for m in members)) < 1e-12
