@@ -18,7 +18,7 @@ from velolake.operators import availability as av
 from velolake.operators import bridge as br
 from velolake.operators import clusters, demand, marts, rebalancing
 from velolake.plans import trips
-from velolake.session import checkpointed
+from velolake.session import checkpointed, new_run_dir
 from velolake.sources import feeds
 from velolake.sources.tables import (
     read_station_feed_docs,
@@ -144,9 +144,20 @@ def availability_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records tagged with their hourly micro-batch, its watermark and their fate.
+
+    Both passes of the replay (per-hour maximum event time, then each record
+    against its watermark) need the decoded records, so they are decoded once
+    into a narrow table under the checkpoint folder and read back twice.
+    """
     decoded = decoded_messages(spark, data_dir, keep_broker_columns=True)
-    tagged = feeds.with_batch_hour(decoded)
-    return av.classify_records(av.with_batch_watermarks(tagged))
+    tagged = feeds.with_batch_hour(decoded).select("station_id", "num_bikes_available", "event_time", "batch_hour")
+    path = new_run_dir(spark, "decoded-records")
+    tagged.write.parquet(path)
+    narrow = spark.read.schema(
+        "station_id string, num_bikes_available int, event_time timestamp, batch_hour timestamp"
+    ).parquet(path)
+    return av.classify_records(av.with_batch_watermarks(narrow))
 
 
 def availability_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
