@@ -250,7 +250,8 @@ def with_batch_watermarks(records: DataFrame) -> DataFrame:
             "watermark"
         ),
     )
-    return records.join(F.broadcast(marks), "batch_hour", "left")
+    # One row per micro-batch hour: adaptive execution broadcasts it from its measured size.
+    return records.join(marks, "batch_hour", "left")
 
 
 def classify_records(records: DataFrame) -> DataFrame:

@@ -93,8 +93,9 @@ def read_members_by_header(spark: SparkSession, manifest: DataFrame) -> DataFram
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    # The manifest holds one row per member file: bounded by the number of files.
-    return union.join(F.broadcast(members), "_key", "inner").select(*RAW_TEXT_COLUMNS)
+    # One manifest row per member file; adaptive execution broadcasts it from its
+    # measured size, and falls back to a shuffle join if the file count is huge.
+    return union.join(members, "_key", "inner").select(*RAW_TEXT_COLUMNS)
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
