@@ -29,6 +29,7 @@ CASES = [
     ("unbridged_trip_stations", live_sql.UNBRIDGED_TRIP_STATIONS),
     ("rebalancing_events", live_sql.REBALANCING_EVENTS),
     ("station_empty_streaks", live_sql.STATION_EMPTY_STREAKS),
+    ("rebalancing_by_hour", live_sql.REBALANCING_BY_HOUR),
 ]
 
 

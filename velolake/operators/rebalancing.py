@@ -95,3 +95,16 @@ def rebalancing_events(decoded: DataFrame, min_jump: int = 10) -> DataFrame:
         F.col("bikes_after").cast("int").alias("bikes_after"),
         "change",
     )
+
+
+def rebalancing_by_hour(events: DataFrame) -> DataFrame:
+    """Rebalancing events per station and New York hour of day, restocks and drains apart."""
+    from velolake.functions.times import local_wallclock
+
+    hour = F.hour(local_wallclock(F.timestamp_seconds("reported_after"))).cast("int")
+    return events.groupBy("station_id", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(F.col("change") > 0, F.lit(1))).alias("restocks"),
+        F.count(F.when(F.col("change") < 0, F.lit(1))).alias("drains"),
+        F.sum(F.abs("change")).cast("bigint").alias("bikes_moved"),
+    )

@@ -225,3 +225,8 @@ def demand_vs_availability_hourly(spark: SparkSession, data_dir: str) -> DataFra
 def station_empty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed station: how many separate empty stretches it had and the longest one."""
     return av.empty_streaks(windows(spark, data_dir))
+
+
+def rebalancing_by_hour(spark: SparkSession, data_dir: str, min_jump: int = 10) -> DataFrame:
+    """When stations get restocked or drained: rebalancing events per station and New York hour."""
+    return rebalancing.rebalancing_by_hour(rebalancing_events(spark, data_dir, min_jump))

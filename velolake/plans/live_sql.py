@@ -335,3 +335,16 @@ SELECT station_id, count(*) AS empty_streaks, CAST(sum(n) AS BIGINT) AS empty_wi
        arg_max(start, (n, start)) AS longest_streak_start
 FROM streaks GROUP BY station_id"""
 )
+
+REBALANCING_BY_HOUR = (
+    "WITH ev AS ("
+    + REBALANCING_EVENTS.replace("WITH ", "WITH ", 1)
+    + """)
+SELECT station_id,
+       CAST(hour(timezone('America/New_York', make_timestamp(reported_after * 1000000) AT TIME ZONE 'UTC')) AS INTEGER) AS hour,
+       count(*) AS events,
+       count(*) FILTER (WHERE change > 0) AS restocks,
+       count(*) FILTER (WHERE change < 0) AS drains,
+       CAST(sum(abs(change)) AS BIGINT) AS bikes_moved
+FROM ev GROUP BY 1, 2"""
+)
