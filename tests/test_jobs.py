@@ -136,3 +136,25 @@ def test_compacted_table_reads_the_same(spark):
         replay.catch_up()
     compacted = st.compact_keyed_table(spark, replay.table, replay.root + "/compacted")
     assert sorted(tuple(r) for r in compacted.collect()) == sorted(tuple(r) for r in replay.table_now().collect())
+
+
+def test_refresh_of_a_document_listing_a_station_twice(spark):
+    import pytest
+
+    from velolake.operators import bridge as br
+    from velolake.sources.tables import STATION_FEED_SCHEMA
+
+    def doc(updated, stations):
+        # Station documents made up for the test.
+        return spark.createDataFrame(
+            [(updated, 60, "2.3", {"stations": [dict(station_id=s, short_name=n, name=n, lat=None, lon=None,
+                                                     capacity=None, region_id=None) for s, n in stations]})],
+            STATION_FEED_SCHEMA,
+        )
+
+    root = tempfile.mkdtemp(prefix="strict-")
+    table, entry = refresh.refresh(spark, root, 1, None, doc(100, [("G1", "S1")]))
+    kept, entry = refresh.refresh(spark, root, 2, table, doc(200, [("G1", "S8"), ("G1", "S9")]))
+    assert entry[-1].startswith("failed") and kept is table
+    with pytest.raises(br.DuplicateStationError):
+        refresh.refresh(spark, root, 3, table, doc(200, [("G1", "S8"), ("G1", "S9")]), strict=True)

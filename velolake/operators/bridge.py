@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velolake.operators.merge import replace_by_key
 from velolake.sources.feeds import flatten_station_feed
 
 BRIDGE_COLUMNS = ["gbfs_station_id", "short_name", "station_name", "last_refreshed"]
@@ -75,8 +76,7 @@ def upsert_refresh(existing: DataFrame | None, document: DataFrame) -> tuple[Dat
     listed = flatten_station_feed(document).select(*BRIDGE_COLUMNS)
     if existing is None:
         return listed, listed
-    kept = existing.join(listed.select("gbfs_station_id"), "gbfs_station_id", "left_anti")
-    return kept.select(*BRIDGE_COLUMNS).unionByName(listed), listed
+    return replace_by_key(existing.select(*BRIDGE_COLUMNS), listed, "gbfs_station_id"), listed
 
 
 def station_history(docs: DataFrame) -> DataFrame:

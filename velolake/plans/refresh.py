@@ -27,12 +27,26 @@ REFRESH_LOG_SCHEMA = (
 )
 
 
-def refresh(spark: SparkSession, table_root: str, version: int, current: DataFrame | None, document: DataFrame):
-    """Apply one document; returns ``(table, log_row)``.  A repeated station ID fails the refresh."""
+def refresh(
+    spark: SparkSession,
+    table_root: str,
+    version: int,
+    current: DataFrame | None,
+    document: DataFrame,
+    strict: bool = False,
+):
+    """Apply one document; returns ``(table, log_row)``.
+
+    A document listing a station twice fails its refresh: the table stays as it
+    was and the log says so, or, with ``strict``, :class:`DuplicateStationError`
+    is raised so a scheduler marks the run failed.
+    """
     new_table, listed = br.upsert_refresh(current, document)
-    elements = document.select(F.coalesce(F.size("data.stations"), F.lit(0))).first()[0]
-    stamp = document.select("last_updated").first()[0]
+    head = document.select(F.coalesce(F.size("data.stations"), F.lit(0)), "last_updated").first()
+    elements, stamp = head[0], head[1]
     if br.duplicate_listings(listed).limit(1).count() > 0:
+        if strict:
+            raise br.DuplicateStationError(f"document of {stamp} lists a station ID twice")
         return current, (version, stamp, elements, 0, "failed: station listed twice")
     path = f"{table_root}/version={version:06d}"
     new_table.select(*br.BRIDGE_COLUMNS).write.parquet(path)
@@ -52,7 +66,9 @@ def _existing_versions(table_root: str) -> list[int]:
     )
 
 
-def station_reference_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_reference_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Apply every station information document in time order; return the final bridge table.
 
     Resumable: when ``out_dir`` already holds versions, the refresh continues from
@@ -81,7 +97,9 @@ def station_reference_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     version = versions[-1] if versions else 0
     for doc_id in order:
         version += 1
-        table, entry = refresh(spark, table_root, version, table, docs.where(F.col("_doc") == doc_id).drop("_doc"))
+        table, entry = refresh(
+            spark, table_root, version, table, docs.where(F.col("_doc") == doc_id).drop("_doc"), strict
+        )
         spark.createDataFrame([entry + (doc_id,)], REFRESH_LOG_SCHEMA + ", doc string").write.mode(
             "append"
         ).parquet(log_root)
