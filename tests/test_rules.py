@@ -312,3 +312,21 @@ def test_live_panels_on_no_windows(spark, small_dir):
     assert [tuple(r) for r in av.empty_stations_now(empty, pinned).collect()] == [(0,)]
     snap = av.dashboard_from_mapped(av.latest_mapped(empty, pinned, live.bridge(spark, small_dir), stations)).collect()
     assert [(r["panel"], r["value"], r["window_label"]) for r in snap] == [("empty_count", 0.0, None)]
+
+
+def test_minute_boundaries_match_python_on_random_pairs(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(300):
+        a = base + dt.timedelta(seconds=rng.randrange(0, 7 * 365 * 86400), microseconds=rng.randrange(0, 10**6, 1000))
+        b = a + dt.timedelta(seconds=rng.randrange(-3600, 3 * 86400), microseconds=rng.randrange(0, 10**6, 1000))
+        expected = int(
+            (b.replace(second=0, microsecond=0) - a.replace(second=0, microsecond=0)).total_seconds() // 60
+        )
+        rows.append((a.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3], b.strftime("%Y-%m-%d %H:%M:%S.%f")[:-3], expected))
+    df = spark.createDataFrame(rows, "a string, b string, expected long")
+    bad = df.where(minute_boundaries(parse_wallclock("a"), parse_wallclock("b")) != F.col("expected")).count()
+    assert bad == 0
