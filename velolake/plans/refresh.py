@@ -44,13 +44,16 @@ def refresh(
     new_table, listed = br.upsert_refresh(current, document)
     head = document.select(F.coalesce(F.size("data.stations"), F.lit(0)), "last_updated").first()
     elements, stamp = head[0], head[1]
-    if br.duplicate_listings(listed).limit(1).count() > 0:
+    # One aggregate gives both the rows upserted and whether an ID repeats.
+    stats = listed.agg(F.count(F.lit(1)), F.countDistinct("gbfs_station_id")).first()
+    rows, distinct_ids = stats[0], stats[1]
+    if rows != distinct_ids:
         if strict:
             raise br.DuplicateStationError(f"document of {stamp} lists a station ID twice")
         return current, (version, stamp, elements, 0, "failed: station listed twice")
     path = f"{table_root}/version={version:06d}"
     new_table.select(*br.BRIDGE_COLUMNS).write.parquet(path)
-    return spark.read.schema(BRIDGE_SCHEMA).parquet(path), (version, stamp, elements, listed.count(), "ok")
+    return spark.read.schema(BRIDGE_SCHEMA).parquet(path), (version, stamp, elements, rows, "ok")
 
 
 def _existing_versions(table_root: str) -> list[int]:
