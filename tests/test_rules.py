@@ -330,3 +330,17 @@ def test_minute_boundaries_match_python_on_random_pairs(spark):
     df = spark.createDataFrame(rows, "a string, b string, expected long")
     bad = df.where(minute_boundaries(parse_wallclock("a"), parse_wallclock("b")) != F.col("expected")).count()
     assert bad == 0
+
+
+def test_numeric_station_id_is_a_wrong_type(spark):
+    ts = T(2026, 9, 1, tzinfo=dt.timezone.utc)
+    # Records made up for the test: one station ID sent as a number, one as text.
+    msgs = spark.createDataFrame(
+        [
+            ("station_status", 0, 1, ts, "k", '{"station_id": 12, "num_bikes_available": 3, "last_reported": 1788220800}'),
+            ("station_status", 0, 2, ts, "k", '{"station_id":"12", "num_bikes_available": 3, "last_reported": 1788220800}'),
+        ],
+        STATUS_MESSAGE_SCHEMA,
+    )
+    rows = {r["kafka_offset"]: r["station_id"] for r in feeds.decode_messages(msgs).collect()}
+    assert rows == {1: None, 2: "12"}

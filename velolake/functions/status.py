@@ -38,3 +38,17 @@ def event_time(last_reported: Column | str) -> Column:
     """Epoch seconds -> UTC instant (the event time of a report)."""
     c = F.col(last_reported) if isinstance(last_reported, str) else last_reported
     return F.timestamp_seconds(c)
+
+
+# A string-typed station_id: the key followed by a quoted value.
+_STRING_STATION_ID = r'"station_id"\s*:\s*"'
+
+
+def station_id_of(value: Column | str, parsed: Column) -> Column:
+    """The decoded ``station_id``, NULL unless the JSON value is a string.
+
+    The JSON reader turns a number into its text for a string field; a station
+    ID sent as a number is a wrong type and must decode to NULL like any other.
+    """
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value.rlike(_STRING_STATION_ID), parsed)

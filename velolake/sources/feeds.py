@@ -10,6 +10,7 @@ from velolake.functions.status import (
     decode_status,
     encode_status,
     event_time,
+    station_id_of,
 )
 from velolake.functions.times import utc_hour_start
 
@@ -20,12 +21,16 @@ def decode_messages(messages: DataFrame, keep_broker_columns: bool = False) -> D
         "kafka_partition",
         "kafka_offset",
         "kafka_timestamp",
+        F.col("msg_value").cast("string").alias("_v"),
         decode_status(F.col("msg_value").cast("string")).alias("_m"),
     )
     cols = [F.col("kafka_partition"), F.col("kafka_offset")]
     if keep_broker_columns:
         cols.append(F.col("kafka_timestamp"))
-    cols += [F.col(f"_m.{n}").alias(n) for n in STATUS_FIELD_NAMES]
+    cols += [
+        station_id_of("_v", F.col("_m.station_id")).alias(n) if n == "station_id" else F.col(f"_m.{n}").alias(n)
+        for n in STATUS_FIELD_NAMES
+    ]
     cols.append(event_time(F.col("_m.last_reported")).alias("event_time"))
     return decoded.select(*cols)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from velolake.functions.status import STATUS_FIELD_NAMES, decode_status, event_time
+from velolake.functions.status import STATUS_FIELD_NAMES, decode_status, event_time, station_id_of
 from velolake.operators.availability import WATERMARK_DELAY, WINDOW_DURATION
 from velolake.operators.merge import path_exists
 from velolake.sources.tables import STATUS_MESSAGE_SCHEMA
@@ -63,8 +63,14 @@ def window_updates(records: DataFrame) -> DataFrame:
     records without a station ID, which form their own group and are dropped
     by the sink.
     """
-    decoded = records.select(decode_status(F.col("msg_value").cast("string")).alias("m")).select(
-        *[F.col(f"m.{n}").alias(n) for n in STATUS_FIELD_NAMES]
+    decoded = records.select(
+        F.col("msg_value").cast("string").alias("v"),
+        decode_status(F.col("msg_value").cast("string")).alias("m"),
+    ).select(
+        *[
+            station_id_of("v", F.col("m.station_id")).alias(n) if n == "station_id" else F.col(f"m.{n}").alias(n)
+            for n in STATUS_FIELD_NAMES
+        ]
     )
     timed = decoded.withColumn("event_time", event_time("last_reported")).withWatermark(
         "event_time", WATERMARK_DELAY
