@@ -26,12 +26,13 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """Digests seen so far, with the document that stays for each and the batch that brought it."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """Open the index at ``path``, or start an empty one there.
 
-        ``buckets`` has to stay the same for the life of an index; size it so that
-        one bucket of digests sorts within a task.
+        ``buckets`` has to stay the same for the life of an index; size it so that one bucket of
+        digests sorts within a task.  By default there are as many as the session has shuffle partitions.
         """
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.spark, self.buckets, self.name = spark, buckets, f"digest_index_{uuid.uuid4().hex}"
         spark.sql(
             f"CREATE TABLE {self.name} (digest BINARY, keep_id BIGINT, batch STRING) USING parquet "

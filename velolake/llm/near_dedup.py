@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.llm.common import WORD, read_table, staged
@@ -170,13 +170,13 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def near_links(docs: DataFrame, rows: DataFrame, least: float, patience: int = 2) -> DataFrame:
+def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once: int = 8) -> DataFrame:
     """Links between different texts with an overlap of at least ``least``, enough of them to join each class.
 
-    Texts that share a band key form a bucket.  Its leader is the text that meets most others over all buckets,
-    as the original among its edited copies does.  All others are compared with the leader; those that match leave
-    with it, and the rest of the bucket takes a new leader.  So a bucket of many copies costs one comparison per text,
-    not one per pair.  It ends when every bucket is empty, or after ``patience`` rounds in a row without a new link.
+    Texts that share a band key form a bucket.  Its leaders are the texts that meet most others over all buckets,
+    as an original among its edited copies does.  Every text is compared with the leaders ranked above it.  What
+    matches one leaves with it, and the rest of the bucket takes new leaders, until a round brings no new link.
+    So a small bucket is compared in full, and one of many copies costs a few comparisons per text.
     """
     keys = rows.dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
@@ -187,21 +187,24 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, patience: int = 2
         .join(meets.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "bucket-texts",
     )
     members = staged(members.join(meets, "digest").select("band", F.struct("meets", "digest").alias("text")), "members")
-    found, idle = None, 0
-    while idle < patience:
-        leaders = members.groupBy("band").agg(F.max("text").alias("leader"))
-        open_pairs = staged(members.join(leaders, "band").where("text != leader"), "leader-pairs")
-        pairs = open_pairs.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
+    ranked = Window.partitionBy("band").orderBy(F.desc("text"))
+    found = None
+    while True:
+        # Spark keeps the first rows of each bucket before the shuffle as well, so a large bucket never moves whole.
+        leaders = members.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= leaders_at_once)
+        leaders = staged(leaders.select("band", F.col("text").alias("leader")), "leaders")
+        compared = staged(members.join(leaders, "band").where("text < leader"), "compared")
+        pairs = compared.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
         links = staged(linked(pairs, texts, least), "links")
         found = links if found is None else found.union(links)
-        if open_pairs.isEmpty():
-            break
-        idle = idle + 1 if links.isEmpty() else 0
-        matched = links.select(F.col("text").alias("a"), F.col("leader").alias("b"))
-        members = open_pairs.join(
-            matched, (F.col("text.digest") == F.col("a")) & (F.col("leader.digest") == F.col("b")), "left_anti"
-        ).select("band", "text")
-    return found
+        if links.isEmpty():
+            return found
+        matched = compared.join(
+            links.select(F.col("text").alias("a"), F.col("leader").alias("b")),
+            (F.col("text.digest") == F.col("a")) & (F.col("leader.digest") == F.col("b")),
+        )
+        gone = matched.select("band", "text").union(leaders).distinct()
+        members = staged(members.join(gone, ["band", "text"], "left_anti"), "members")
 
 
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
