@@ -170,15 +170,19 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once: int = 8) -> DataFrame:
+def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once: int = 8, rounds: int = 3) -> DataFrame:
     """Links between different texts with an overlap of at least ``least``, enough of them to join each class.
 
     Texts that share a band key form a bucket.  Its leaders are the texts that meet most others over all buckets,
     as an original among its edited copies does.  Every text is compared with the leaders ranked above it.  What
-    matches one leaves with it, and the rest of the bucket takes new leaders, until a round brings no new link.
-    So a small bucket is compared in full, and one of many copies costs a few comparisons per text.
+    matches one leaves with it, and the rest of the bucket takes new leaders, for at most ``rounds`` rounds.
+    So a small bucket is compared in full, and one of many copies costs a few comparisons per text.  Two neighbouring
+    bands together make finer buckets, where even texts of a large group meet their closest relatives.
+    Within a large group a link can stay unseen; its texts part only if no other links connect them.
     """
-    keys = rows.dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
+    finer = F.transform(F.sequence(F.lit(0), F.size("bands") - 1), lambda i: F.xxhash64(F.get("bands", i), F.get("bands", (i + 1) % BANDS)))
+    every = F.when(F.size("bands") > 0, F.concat("bands", finer))
+    keys = rows.dropDuplicates(["digest"]).select("digest", F.explode(every).alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = staged(keys.join(shared, "band"), "buckets")
     meets = members.groupBy("digest").agg(F.sum("texts").alias("meets"))
@@ -189,7 +193,7 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
     members = staged(members.join(meets, "digest").select("band", F.struct("meets", "digest").alias("text")), "members")
     ranked = Window.partitionBy("band").orderBy(F.desc("text"))
     found = None
-    while True:
+    for last in [False] * (rounds - 1) + [True]:
         # Spark keeps the first rows of each bucket before the shuffle as well, so a large bucket never moves whole.
         leaders = members.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= leaders_at_once)
         leaders = staged(leaders.select("band", F.col("text").alias("leader")), "leaders")
@@ -197,7 +201,7 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
         pairs = compared.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
         links = staged(linked(pairs, texts, least), "links")
         found = links if found is None else found.union(links)
-        if links.isEmpty():
+        if last or links.isEmpty():
             return found
         matched = compared.join(
             links.select(F.col("text").alias("a"), F.col("leader").alias("b")),
