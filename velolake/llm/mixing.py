@@ -90,7 +90,7 @@ class Mix:
         """
         sources = self.sources.orderBy("source_no").collect()
         total = sum(s.slots for s in sources)
-        first, blocks = (F.array(*[F.lit(s[c]).cast("long") for s in sources]) for c in ("first_slot", "blocks"))
+        first, blocks = (F.array(*[F.lit(s[c]) for s in sources]).cast("array<bigint>") for c in ("first_slot", "blocks"))
 
         def filling(drawn: Column) -> Column:
             source = F.size(F.filter(first, lambda start: start <= drawn)) - 1

@@ -110,6 +110,8 @@ def parsed(data: bytes | memoryview, at: int) -> tuple[dict, int]:
         raise ValueError("no version line or headers")
     lines = bytes(data[at:head_end]).decode(errors="replace").split("\r\n")[1:]
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not {"warc-type", "warc-record-id"} <= headers.keys():
+        raise ValueError("mandatory header missing")
     length = headers.get("content-length", "")
     if not length.isdecimal():
         raise ValueError("no content length")
