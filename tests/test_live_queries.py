@@ -144,7 +144,7 @@ def test_empty_station_clusters_match_pandas(spark, sf_dir):
         if sid not in latest:
             continue
         _, lat, lon = latest[sid]
-        lon_step = step / max(math.cos(math.radians(lat)), math.cos(math.radians(80)))
+        lon_step = step / max(math.cos(math.radians((math.floor(lat / step) + 0.5) * step)), math.cos(math.radians(80)))
         cell = f"{math.floor(lat / step)}:{math.floor(lon / lon_step)}"
         cells.setdefault(cell, []).append((sid, int(row["e"]), int(row["n"])))
     got = {r["cluster_id"]: r for r in live.empty_station_clusters(spark, sf_dir).collect()}

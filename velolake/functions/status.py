@@ -22,11 +22,14 @@ STATUS_FIELD_NAMES = [n for n, _ in STATUS_FIELDS]
 def decode_status(value: Column | str) -> Column:
     """JSON text -> struct of the six fields.
 
-    Malformed text gives NULL in every field; a missing field, a JSON null or a
+    Text that is not exactly one JSON object gives NULL in every field; a missing field, a JSON null or a
     value of the wrong JSON type (``true`` for a count) gives NULL in that field.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, STATUS_EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    # The reader stops after the first object; as an element of a list, whatever follows it is an error.
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string, string>>", options)
+    return F.when(F.size(alone) == 1, F.from_json(value, STATUS_EVENT_SCHEMA, options))
 
 
 def encode_status(*fields: Column) -> Column:
@@ -35,9 +38,9 @@ def encode_status(*fields: Column) -> Column:
 
 
 def event_time(last_reported: Column | str) -> Column:
-    """Epoch seconds -> UTC instant (the event time of a report)."""
+    """Epoch seconds -> UTC instant (the event time of a report); NULL outside the years 1 to 9999."""
     c = F.col(last_reported) if isinstance(last_reported, str) else last_reported
-    return F.timestamp_seconds(c)
+    return F.timestamp_seconds(F.when(c.between(-62_135_596_800, 253_402_300_799), c))
 
 
 # A string-typed station_id: the key followed by a quoted value.

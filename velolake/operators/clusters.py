@@ -46,7 +46,9 @@ def empty_station_clusters(
     )
     located = chronic.join(latest_locations(docs), "station_id", "inner")
     lat_step = cell_meters / METERS_PER_DEGREE_LAT
-    lon_step = lat_step / F.greatest(F.cos(F.radians("lat")), F.lit(math.cos(math.radians(80))))
+    # One width for all cells of a row, that of its middle, so that columns stay straight within the row.
+    middle = F.radians((F.col("cell_y") + 0.5) * lat_step)
+    lon_step = lat_step / F.greatest(F.cos(middle), F.lit(math.cos(math.radians(80))))
     cells = located.withColumn("cell_y", F.floor(F.col("lat") / lat_step)).withColumn(
         "cell_x", F.floor(F.col("lon") / lon_step)
     )

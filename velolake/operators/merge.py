@@ -23,6 +23,15 @@ def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) ->
     )
 
 
+def replace_partition(df: DataFrame, path: str, values: dict[str, str]) -> None:
+    """Replace one partition of the table at ``path`` by the rows of ``df``, also where there are none.
+
+    Dynamic overwrite leaves a partition as it was when nothing is written to it.
+    """
+    folder = "/".join(f"{column}={value}" for column, value in values.items())
+    df.drop(*values).write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a partitioned table with a declared schema, so partition values stay text."""
     return spark.read.schema(schema).parquet(path)

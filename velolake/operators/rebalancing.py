@@ -15,28 +15,6 @@ from pyspark.sql import functions as F
 SLICE_SECONDS = 86400
 
 
-# Offsets and partitions packed below the append time in one decimal ordering key;
-# broker offsets stay below 10^15 and partition numbers below 10^5.
-OFFSET_DIGITS = 15
-PARTITION_DIGITS = 5
-
-
-def append_order(timestamp: str, partition: str, offset: str) -> F.Column:
-    """A single ``decimal(38,0)`` that orders records by (append time, partition, offset).
-
-    Fixed-width, so ``max_by`` over it runs as a hash aggregate; records are
-    unique on (partition, offset), so the key never ties between records.
-    """
-    micros = F.unix_micros(timestamp).cast("decimal(38,0)")
-    shift_offset = F.lit(str(10**OFFSET_DIGITS)).cast("decimal(38,0)")
-    shift_time = F.lit(str(10 ** (OFFSET_DIGITS + PARTITION_DIGITS))).cast("decimal(38,0)")
-    return (
-        micros * shift_time
-        + F.col(partition).cast("decimal(38,0)") * shift_offset
-        + F.col(offset).cast("decimal(38,0)")
-    ).cast("decimal(38,0)")
-
-
 def one_report_per_time(decoded: DataFrame) -> DataFrame:
     """One report per ``(station_id, last_reported)``: the latest appended record wins.
 
@@ -48,7 +26,7 @@ def one_report_per_time(decoded: DataFrame) -> DataFrame:
         & F.col("num_bikes_available").isNotNull()
     )
     latest = usable.groupBy("station_id", "last_reported").agg(
-        F.max_by("num_bikes_available", append_order("kafka_timestamp", "kafka_partition", "kafka_offset")).alias(
+        F.max_by("num_bikes_available", F.struct("kafka_timestamp", "kafka_partition", "kafka_offset")).alias(
             "bikes"
         )
     )

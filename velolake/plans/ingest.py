@@ -75,6 +75,8 @@ def read_members_by_header(spark: SparkSession, manifest: DataFrame) -> DataFram
     parts = []
     for group in groups:
         names = group["header"].split(",")
+        if not set(names) & set(TRIP_COLUMNS):
+            raise ValueError(f"no trip column in the header of {group['paths'][0]}: {group['header']!r}")
         schema = StructType([StructField(n, StringType(), True) for n in names])
         rows = (
             spark.read.schema(schema)

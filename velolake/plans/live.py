@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.functions.status import event_time
 from velolake.operators import availability as av
 from velolake.operators import bridge as br
 from velolake.operators import clusters, demand, marts, rebalancing
@@ -69,7 +70,7 @@ def snapshot_availability_windows(spark: SparkSession, data_dir: str) -> DataFra
     events = feeds.flatten_snapshots(read_status_snapshots(spark, data_dir)).where(
         F.col("last_reported").isNotNull()
     )
-    events = events.withColumn("event_time", F.timestamp_seconds("last_reported"))
+    events = events.withColumn("event_time", event_time("last_reported"))
     return av.window_averages(events)
 
 

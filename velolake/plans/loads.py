@@ -79,9 +79,19 @@ def _lake(spark: SparkSession, label: str, lake_dir: str | None) -> Lake:
 # --- Silver ------------------------------------------------------------------------------
 
 
-def write_silver(lake: Lake, silver: DataFrame) -> None:
-    """Publish Silver rows, replacing only the (region, source_month) partitions they hold."""
+def write_silver(lake: Lake, silver: DataFrame, source_month: str) -> None:
+    """Publish the Silver rows of one monthly load, replacing all that an earlier load of the month left."""
+
+    def files() -> set[str]:
+        table = lake.silver()
+        return {f for f in table.inputFiles() if f"/source_month={source_month}/" in f} if table is not None else set()
+
+    earlier = files()
     merge.write_partitions(silver, lake.silver_path, SILVER_PARTITIONS)
+    # What is still there belongs to regions that the month no longer has.
+    for folder in {f.rpartition("/")[0] for f in earlier & files()}:
+        values = dict(part.split("=", 1) for part in folder.split("/")[-len(SILVER_PARTITIONS) :])
+        merge.replace_partition(silver.limit(0), lake.silver_path, values)
 
 
 def silver_for_month(raw: DataFrame, source_month: str, columns: list[str] | None = None) -> DataFrame:
@@ -99,7 +109,7 @@ def silver_partition_overwrite(
     lake = _lake(spark, "silver-overwrite", lake_dir)
     raw = read_trip_records(spark, data_dir)
     for month in loads:
-        write_silver(lake, silver_for_month(raw, month))
+        write_silver(lake, silver_for_month(raw, month), month)
     return lake.read_silver().groupBy("region", "source_month").agg(F.count(F.lit(1)).alias("trip_count"))
 
 
@@ -111,6 +121,7 @@ def fact_full_refresh(lake: Lake, silver: DataFrame) -> None:
     (
         marts.fact_trips(silver)
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*FACT_PARTITIONS)
         .parquet(lake.fact_path)
     )
@@ -150,7 +161,9 @@ def fact_incremental_load(lake: Lake, new_fact: DataFrame) -> int:
             )
             kept_path = lake.staging("fact-kept")
             survivors.write.parquet(kept_path)
-            merge.write_partitions(spark.read.parquet(kept_path), lake.fact_path, FACT_PARTITIONS)
+            survivors = spark.read.parquet(kept_path)
+            for month in months:
+                merge.replace_partition(survivors.where(F.col("trip_month") == month), lake.fact_path, {"trip_month": month})
     added.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(lake.fact_path)
     return n_added
 
@@ -282,7 +295,7 @@ def run_month(lake: Lake, raw: DataFrame, month: str) -> dict:
     """One monthly run: Silver for the month, incremental fact, station dimension, checks."""
     spark = lake.spark
     silver_m = silver_for_month(raw, month)
-    write_silver(lake, silver_m)
+    write_silver(lake, silver_m, month)
     silver_rows = lake.read_silver().where(F.col("source_month") == F.lit(month)).count()
     added = fact_incremental_load(lake, marts.fact_trips(lake.read_silver().where(F.col("source_month") == F.lit(month))))
     stations = marts.dim_station(marts.station_sightings(lake.read_silver()))

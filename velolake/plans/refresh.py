@@ -56,17 +56,16 @@ def refresh(
     return spark.read.schema(BRIDGE_SCHEMA).parquet(path), (version, stamp, elements, rows, "ok")
 
 
-def _existing_versions(table_root: str) -> list[int]:
+def _existing_versions(table_root: str) -> dict[int, bool]:
+    """Version numbers in use, in order, and whether the write of each was completed."""
     from velolake.sources.archives import filesystem_for
     from pyarrow import fs
 
     filesystem, base = filesystem_for(table_root)
     info = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
-    return sorted(
-        int(i.base_name.split("=", 1)[1])
-        for i in info
-        if i.type == fs.FileType.Directory and i.base_name.startswith("version=")
-    )
+    folders = sorted((i for i in info if i.type == fs.FileType.Directory and i.base_name.startswith("version=")), key=lambda i: i.base_name)
+    marks = filesystem.get_file_info([f"{i.path}/_SUCCESS" for i in folders])
+    return {int(i.base_name.split("=", 1)[1]): m.type == fs.FileType.File for i, m in zip(folders, marks)}
 
 
 def station_reference_refresh(
@@ -84,8 +83,9 @@ def station_reference_refresh(
     docs = br.distinct_documents(read_station_feed_docs(spark, data_dir)).withColumn("_doc", br.document_id())
     versions = _existing_versions(table_root)
     table, done = None, set()
-    if versions:
-        table = spark.read.schema(BRIDGE_SCHEMA).parquet(f"{table_root}/version={versions[-1]:06d}")
+    complete = [version for version, whole in versions.items() if whole]
+    if complete:
+        table = spark.read.schema(BRIDGE_SCHEMA).parquet(f"{table_root}/version={complete[-1]:06d}")
         if merge.path_exists(log_root):
             done = {r["doc"] for r in spark.read.parquet(log_root).select("doc").collect()}
     staged = f"{root}/documents-{uuid.uuid4().hex}"
@@ -97,7 +97,7 @@ def station_reference_refresh(
         for r in docs.select("_doc", "last_updated").orderBy("last_updated", "_doc").collect()
         if r["_doc"] not in done
     ]
-    version = versions[-1] if versions else 0
+    version = max(versions, default=0)
     for doc_id in order:
         version += 1
         table, entry = refresh(

@@ -10,6 +10,7 @@ columns by header name -- is done by Spark's own readers on the written files.
 
 from __future__ import annotations
 
+import csv as csv_format
 import io
 import posixpath
 import re
@@ -44,7 +45,7 @@ def is_trip_csv(member_name: str) -> bool:
 
 def tree_location(archive_path: str, member_name: str) -> str:
     """``<archive folder>/<archive name without .zip>/<member>``."""
-    folder, name = posixpath.split(archive_path)
+    folder, name = posixpath.split(re.sub(r"^([a-z0-9+]+:)?/+", "", archive_path))
     stem = name[: -len(".zip")] if name.endswith(".zip") else name
     return posixpath.join(folder, stem, member_name)
 
@@ -113,7 +114,9 @@ def _unpack(batches: Iterator[pd.DataFrame], root: str, layout: str) -> Iterator
                             continue
                         rel = landing_location(archive_path, name)
                         if rel is None:
-                            continue
+                            raise ValueError(f"no month in the name of archive {archive_path}")
+                    if rel.startswith("/") or ".." in rel.split("/"):
+                        raise ValueError(f"member {name} of {archive_path} would leave the target folder")
                     target = posixpath.join(base, rel)
                     filesystem.create_dir(posixpath.dirname(target), recursive=True)
                     header = None
@@ -124,7 +127,8 @@ def _unpack(batches: Iterator[pd.DataFrame], root: str, layout: str) -> Iterator
                     with zf.open(info) as src, filesystem.open_output_stream(partial) as dst:
                         if csv:
                             first = src.readline()
-                            header = first.rstrip(b"\r\n").decode("utf-8", errors="replace")
+                            names = csv_format.reader([first.rstrip(b"\r\n").decode("utf-8-sig", errors="replace")])
+                            header = ",".join(next(names, []))
                             dst.write(first)
                         while True:
                             chunk = src.read(CHUNK_BYTES)
