@@ -85,28 +85,39 @@ class Lattice(dict):
         ids = range(len(counts))
         self.pieces = {cutter.id_to_piece(i): float(logs[i]) for i in ids if not (cutter.is_control(i) or cutter.is_unknown(i) or cutter.is_byte(i))}
         self.bytes = [float(logs[i]) for i in ids if cutter.is_byte(i)]
-        self.longest = max(map(len, self.pieces))
+        #: The scores again, with 0 for the beginnings of pieces that are none themselves.
+        self.grown = {piece[:n]: 0.0 for piece in self.pieces for n in range(1, len(piece))} | self.pieces
         #: The end of a text is a token too.
         self.end = math.log(texts + 0.5) - math.log(counts.sum() + texts + 0.5 * (len(counts) + 1))
 
     def __missing__(self, word: bytes) -> float:
         """Forward recursion over the lattice: each place sums all ways to reach it, in log space."""
-        text, pieces = WORD_START + word.decode(errors="replace"), self.pieces
-        reached = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [
-                reached[start] + pieces[part]
-                for start in range(max(0, end - self.longest), end) if (part := text[start:end]) in pieces
-            ]
-            if text[end - 1] not in pieces:
-                ways.append(reached[-1] + sum(self.bytes[b] for b in text[end - 1].encode()))
-            best = max(ways)
-            reached.append(best if len(ways) == 1 else best + math.log(sum([math.exp(w - best) for w in ways])))
+        text, known = WORD_START + word.decode(errors="replace"), self.grown.get
+        ways: list[list[float]] = [[] for _ in text] + [[]]
+        reached = 0.0
+        for start, character in enumerate(text):
+            if character not in self.pieces:
+                ways[start + 1].append(reached + sum(self.bytes[b] for b in character.encode()))
+            for end in range(start + 1, len(text) + 1):
+                score = known(text[start:end])
+                if score is None:
+                    break
+                if score:
+                    ways[end].append(reached + score)
+            here = ways[start + 1]
+            best = max(here)
+            reached = best if len(here) == 1 else best + math.log(sum([math.exp(w - best) for w in here]))
         if len(self) >= self.max_words:
             self.clear()
         if len(word) <= 64:
-            self[word] = reached[-1]
-        return reached[-1]
+            self[word] = reached
+        return reached
+
+
+@functools.lru_cache(maxsize=1)
+def lattice_of(vocabulary: bytes, counts: bytes, texts: int) -> Lattice:
+    """One lattice per worker process, so that later tasks find the words of earlier ones."""
+    return Lattice(vocabulary, np.frombuffer(counts), texts)
 
 
 def likelihoods(docs: DataFrame, training: Column, vocabulary: bytes, frequent_words: int = 50_000) -> DataFrame:
@@ -123,14 +134,14 @@ def likelihoods(docs: DataFrame, training: Column, vocabulary: bytes, frequent_w
     tokens = total + texts
     scale = math.log10(tokens + 0.1 * (distinct + (texts > 0) + 1))
     frequent = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(frequent_words).collect()}
-    counts = piece_counts(words, vocabulary)
+    counts = piece_counts(words, vocabulary).tobytes()
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
         ("score", pa.float64()), ("rare", pa.list_(pa.binary())), ("times", pa.list_(pa.int64())),
     ])
 
     def score(batches: Iterator[pa.RecordBatch], rows_at_once: int = 500) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(vocabulary, counts, texts)
+        lattice = lattice_of(vocabulary, counts, texts)
         known_logs = {w: math.log10(n + 0.1) - scale for w, n in frequent.items()}
         for batch in batches:
             for at in range(0, len(batch), rows_at_once):
