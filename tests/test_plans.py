@@ -47,10 +47,11 @@ def test_no_cartesian_or_nested_loop_joins(spark, small_dir):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, query.__name__
 
 
-def test_latest_record_per_report_is_a_hash_aggregate(spark, small_dir):
+def test_latest_record_per_report_is_chosen_before_the_shuffle(spark, small_dir):
     reports = rebalancing.one_report_per_time(live.decoded_messages(spark, small_dir, keep_broker_columns=True))
     plan = _executed(reports)
-    assert "HashAggregate" in plan and "SortAggregate" not in plan
+    # The order of (time, partition, offset) has no fixed width, so each task sorts, then sends one row per report.
+    assert "partial_max_by" in plan and "Window" not in plan and "Join" not in plan
 
 
 def test_sample_is_limited_in_two_stages(spark, small_dir):
