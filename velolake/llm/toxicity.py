@@ -122,7 +122,8 @@ def learned(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, max_t
         .where((F.col("gain") >= strictness * math.log(max(n, 1))) & (toxic > F.col("n") * share))
         .orderBy(F.desc("gain"), "term").limit(max_terms).collect()
     )
-    idf = {row.term: math.log(1 + n / row.n) for row in telling}
+    # Rare words that a few copies of a toxic text share stand far behind words that toxic texts have in common.
+    idf = {row.term: math.log(1 + n / row.n) for row in telling if row.gain >= telling[0].gain / 10}
 
     def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
