@@ -107,7 +107,8 @@ def learned(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, max_t
         for batch in batches:
             for toxic, text in zip(batch["toxic"], batch["text"]):
                 found = set().union(*map(terms, set(WORDS.findall(text.lower()))))
-                yield pd.DataFrame({"term": sorted(found), "toxic": toxic})
+                if found:
+                    yield pd.DataFrame({"term": sorted(found), "toxic": toxic})
 
     n, ones = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
 
