@@ -87,6 +87,25 @@ def test_signature_agreement_estimates_weighted_similarity():
     assert abs(estimate(a, b) - exact) < 0.035
 
 
+def test_links_are_the_pairs_with_enough_overlap(spark):
+    def runs(text):
+        words = WORD.findall(text)
+        return collections.Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+
+    # The last two overlap in exactly 4 of 5 runs; others repeat runs a different number of times.
+    texts = [" ".join(["a b c d e"] * n) for n in (2, 5, 6, 7, 40)] + ["few words", "a b c d e", "q r s t u v w x y", "q r s t u v w x"]
+    frame = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(texts)], "digest binary, text string")
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i)]
+    found = near_dedup.linked(
+        spark.createDataFrame([(bytes([i]), bytes([j])) for i, j in pairs], "text binary, leader binary"), near_dedup.numbered_runs(frame), 0.8
+    )
+    wanted = {
+        (i, j) for i, j in pairs
+        if (runs(texts[i]) & runs(texts[j])).total() / (runs(texts[i]) | runs(texts[j])).total() >= 0.8
+    }
+    assert {(r.text[0], r.leader[0]) for r in found.collect()} == wanted and (8, 7) in wanted
+
+
 def test_mix_meets_targets_and_repeats(docs, no_docs):
     options = {"block_words": 8, "seed": 3}
     sized = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))

@@ -120,32 +120,34 @@ def signed(docs: DataFrame) -> DataFrame:
     )
 
 
-def similarities(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Weighted Jaccard similarity of each text of ``a`` with the same text of ``b``."""
-    (text_a, runs_a, count_a), (text_b, runs_b, count_b) = shingles(*a), shingles(*b)
-    text, runs, count = (np.concatenate(x) for x in ((text_a, text_b), (runs_a, runs_b), (count_a, count_b)))
-    order = np.lexsort((runs, text))
-    text, runs, count = text[order], runs[order], count[order]
-    both = (text[1:] == text[:-1]) & (runs[1:] == runs[:-1])
-    shared = np.bincount(text[1:][both], np.minimum(count[1:], count[:-1])[both], len(a[1]))
-    return shared / np.maximum(np.bincount(text, count, len(a[1])) - shared, 1)
-
+def numbered_runs(texts: DataFrame) -> DataFrame:
+    """digest and runs: one number for each run of five words, its repeats numbered apart, for texts with digest and text.
 
-def linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (text, leader) whose word runs overlap by ``least`` or more; ``texts`` has digest and text."""
+    So the overlap of two multisets is that of two sets.
+    """
 
-    def verify(batches: Iterator[pa.RecordBatch], pairs_at_once: int = 200) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), pairs_at_once):
-                some = batch.slice(at, pairs_at_once)
-                sides = [next(batched(some[side], 1 << 62)) for side in ("words", "leader_words")]
-                yield some.select(["text", "leader"]).filter(pa.array(similarities(*sides) >= least))
-
-    own, leading = (texts.select(F.col("digest").alias(key), word_hashes(F.col("text")).alias(words))
-                    for key, words in (("text", "words"), ("leader", "leader_words")))
-    return pairs.join(own, "text").join(leading, "leader").select("text", "leader", "words", "leader_words").mapInArrow(
-        verify, "text binary, leader binary"
-    )
+            at = 0
+            for words, ends in batched(batch["words"]):
+                text, runs, count = shingles(words, ends)
+                repeat = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                numbers = mixed(np.repeat(runs, count) + STEP * repeat.astype(np.uint64)).view(np.int64)
+                offsets = np.concatenate(([0], np.cumsum(np.bincount(text, count, len(ends))))).astype(np.int32)
+                digests = batch["digest"].slice(at, len(ends))
+                at += len(ends)
+                yield pa.RecordBatch.from_arrays([digests, pa.ListArray.from_arrays(offsets, numbers)], ["digest", "runs"])
+
+    return texts.select("digest", word_hashes(F.col("text")).alias("words")).mapInArrow(number, "digest binary, runs array<long>")
+
+
+def linked(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` (text, leader) whose word runs overlap by ``least`` or more; ``texts`` has digest and runs."""
+    own, leading = (texts.select(F.col("digest").alias(key), F.col("runs").alias(runs)) for key, runs in (("text", "own"), ("leader", "leading")))
+    shared = F.size(F.array_intersect("own", "leading"))
+    # shared / (all - shared) >= least, with the costly side named once; the margin is for rounding.
+    enough = shared * (1 + least) >= (F.size("own") + F.size("leading")) * least - 1e-9
+    return pairs.join(own, "text").join(leading, "leader").where(enough).select("text", "leader")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -186,10 +188,8 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
     shared = keys.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = staged(keys.join(shared, "band"), "buckets")
     meets = members.groupBy("digest").agg(F.sum("texts").alias("meets"))
-    texts = staged(
-        docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
-        .join(meets.select("digest"), "digest", "left_semi").dropDuplicates(["digest"]), "bucket-texts",
-    )
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
+    texts = staged(numbered_runs(texts.join(meets.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])), "bucket-texts")
     members = staged(members.join(meets, "digest").select("band", F.struct("meets", "digest").alias("text")), "members")
     ranked = Window.partitionBy("band").orderBy(F.desc("text"))
     found = None
