@@ -216,6 +216,19 @@ def test_toxicity_search_is_exact_and_learns(spark):
     assert toxicity.without_toxic(frame, toxicity.learned(frame, labels.limit(0))).count() == 402
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    def text(i):
+        insult = "grumbleton" if i % 7 == 0 else "zurrivolo" if i % 70 == 3 else ""
+        # A chance hit in a long clean text, as in a quotation.
+        return f"{prose(i, 400)} zurrivolo" if i % 500 == 1 else f"{prose(i, 30)} {insult} {insult}"
+
+    toxic = {i for i in range(1200) if i % 500 != 1 and (i % 7 == 0 or i % 70 == 3)}
+    frame = spark.createDataFrame([(i, text(i)) for i in range(1200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(1000)], "doc_id long, toxic int")
+    model = toxicity.learned(frame, labels)
+    assert {i for i in range(1000, 1200) if model.verdict(text(i))["score"] >= 0.3} == {i for i in toxic if i >= 1000}
+
+
 def test_site_lines(spark, no_docs):
     pages = [(i, f"https://Site.example/{i}", f"<div>Menu</div><p>page <b>{i}</b></p>") for i in range(6)] + [(9, None, None), (10, "http://other", "<p>Menu</p>")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")

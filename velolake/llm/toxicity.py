@@ -1,6 +1,7 @@
 """Toxicity by the nearest labelled examples, found exactly through a block-max inverted index.
 
-Documents are TF-IDF vectors over the terms that mark one label in the examples.
+Documents are TF-IDF vectors over the terms that mark toxic examples, and all other words together as one more term.
+So a long text with one such term is nearer to clean examples than a text that is full of them.
 The index keeps, for each term, its weight in each example and its largest weight in
 each block of examples.  A search opens the blocks in the order of the most that any of their
 examples could score and stops when no further block can reach the nearest ones found.
@@ -33,29 +34,36 @@ def terms(word: str) -> set[str]:
     return {word, *(word[:n] + "-" for n in (4, 5, 6) if len(word) >= n)}
 
 
+#: Stands for all words without a term of the index.  Nearly every text has some, which sets its weight.
+OTHERS, OTHERS_IDF = "", math.log(2)
+
+
 class Neighbours:
     """Examples as normalised vectors, with postings by term and the maxima of each block."""
 
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, list[str]]], nearest: int = 15, block: int = 32):
-        """``examples``: doc_id, label and the words of each labelled text."""
-        self.idf, self.nearest, self.block = idf, nearest, block
+    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, list[str], int]], nearest: int = 15, block: int = 32):
+        """``examples``: doc_id, label, the words with terms of each labelled text, and the number of its other words."""
+        self.idf, self.nearest, self.block = idf | {OTHERS: OTHERS_IDF}, nearest, block
         self.found: dict[str, tuple[str, ...]] = {}
-        vectors = [(doc_id, label, self.vector(words)) for doc_id, label, words in examples]
+        vectors = [(doc_id, label, self.vector(words, others)) for doc_id, label, words, others in examples]
         silent = [label for _, label, vector in vectors if not vector]
         #: Share of label 1 among texts without any term; it also steadies votes of distant neighbours.
         self.prior = (sum(silent) + 0.5) / (len(silent) + 5)
+        # Texts without any term are all equally near, so as many as can vote stand for the rest, with the share of all.
+        plain = [(e[0], self.prior, {OTHERS: 1.0}) for e, v in zip(examples, vectors) if e[3] and not v[2]][:nearest]
         # Examples with the same leading terms stand together, so that few blocks can hold near ones.
-        vectors = sorted((v for v in vectors if v[2]), key=lambda v: (sorted(v[2], key=v[2].get, reverse=True), v[0]))
+        vectors = sorted([v for v in vectors if v[2]] + plain, key=lambda v: (sorted(v[2], key=v[2].get, reverse=True), v[0]))
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[1] for v in vectors], float)
         blocks = -(-len(vectors) // block)
-        self.postings = {t: np.zeros(blocks * block) for t in idf}
+        self.postings = {t: np.zeros(blocks * block) for t in self.idf}
         for i, (_, _, vector) in enumerate(vectors):
             for term, weight in vector.items():
                 self.postings[term][i] = weight
         self.maxima = {t: weights.reshape(blocks, block).max(axis=1) for t, weights in self.postings.items()}
 
-    def vector(self, words: list[str]) -> dict[str, float]:
+    def vector(self, words: list[str], others: int = 0) -> dict[str, float]:
+        """Weights of the terms in ``words`` and ``others`` more words; empty without any term."""
         found = Counter()
         for word, n in Counter(words).items():
             known = self.found.get(word)
@@ -65,7 +73,11 @@ class Neighbours:
                 known = self.found[word] = tuple(t for t in sorted(terms(word)) if t in self.idf)
             for term in known:
                 found[term] += n
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in found.items()}
+            others += 0 if known else n
+        if found and others:
+            found[OTHERS] = others
+        # Other words count a little less, or a few insults would be lost in a long text.
+        weights = {t: n ** (0.4 if t == OTHERS else 0.5) * self.idf[t] for t, n in found.items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
         return {t: w / norm for t, w in weights.items()}
 
@@ -90,11 +102,11 @@ class Neighbours:
         }
 
 
-def learned(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, max_terms: int = 1_000, strictness: float = 3.3) -> Neighbours:
+def learned(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, strictness: float = 3.3) -> Neighbours:
     """An index of at most ``max_examples`` labelled texts.
 
-    ``labels`` has doc_id and toxic; rows with a null are left out.  The terms are those whose
-    presence tells most about toxicity, at most ``max_terms``.  Their log-likelihood ratio has to reach ``strictness``
+    ``labels`` has doc_id and toxic; rows with a null are left out.  The terms are all those whose
+    presence tells of toxicity, however rare their language.  Their log-likelihood ratio has to reach ``strictness``
     times the logarithm of the examples: more examples bring more terms, of which some stand out by chance.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -121,18 +133,19 @@ def learned(docs: DataFrame, labels: DataFrame, max_examples: int = 6_000, max_t
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .withColumn("gain", part(toxic, F.col("n") * share) + part(clean, F.col("n") * (1 - share)))
         .where((F.col("gain") >= strictness * math.log(max(n, 1))) & (toxic > F.col("n") * share))
-        .orderBy(F.desc("gain"), "term").limit(max_terms).collect()
+        .orderBy("term").collect()
     )
-    # Rare words that a few copies of a toxic text share stand far behind words that toxic texts have in common.
-    idf = {row.term: math.log(1 + n / row.n) for row in telling if row.gain >= telling[0].gain / 10}
+    idf = {row.term: math.log(1 + n / row.n) for row in telling}
 
     def matching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = [[w for w in WORDS.findall(t.lower()) if not idf.keys().isdisjoint(terms(w))] for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words})
+            texts = [WORDS.findall(t.lower()) for t in batch["text"]]
+            words = [[w for w in text if not idf.keys().isdisjoint(terms(w))] for text in texts]
+            others = [len(text) - len(found) for text, found in zip(texts, words)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words, "others": others})
 
-    rows = examples.mapInPandas(matching, "doc_id long, toxic int, words array<string>").collect()
-    return Neighbours(idf, sorted((r.doc_id, r.toxic, list(r.words)) for r in rows))
+    rows = examples.mapInPandas(matching, "doc_id long, toxic int, words array<string>, others long").collect()
+    return Neighbours(idf, sorted((r.doc_id, r.toxic, list(r.words), r.others) for r in rows))
 
 
 def toxicity(model: Neighbours, text: Column) -> Column:
