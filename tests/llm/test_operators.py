@@ -106,6 +106,25 @@ def test_links_are_the_pairs_with_enough_overlap(spark):
     assert {(r.text[0], r.leader[0]) for r in found.collect()} == wanted and (8, 7) in wanted
 
 
+def test_pairs_within_a_large_family_are_found(spark):
+    """Forms filled in from one template: each has one near copy, and is too far from all others."""
+    rng, texts = random.Random(4), []
+    for pair in range(40):
+        places = rng.sample(range(5, 395, 5), 11)
+        for own in (places[3:7], places[7:]):
+            words = [f"w{i}" for i in range(400)]
+            for place in places[:3] + own:
+                words[place] = f"pair{pair}"
+            texts.append(" ".join(words))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = near_dedup.signed(frame).cache()
+    links = near_dedup.near_links(frame, rows, 0.8, leaders_at_once=1, rounds=1)
+    classes = collections.defaultdict(set)
+    for r in rows.join(near_dedup.components(links).withColumnRenamed("text", "digest"), "digest").collect():
+        classes[bytes(r["class"])].add(r.doc_id)
+    assert sorted(map(sorted, classes.values())) == [[i, i + 1] for i in range(0, 80, 2)]
+
+
 def test_mix_meets_targets_and_repeats(docs, no_docs):
     options = {"block_words": 8, "seed": 3}
     sized = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))

@@ -172,6 +172,28 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
+def links_between(groups: DataFrame, texts: DataFrame, least: float, rows_at_once: int = 256) -> DataFrame:
+    """All links of at least ``least`` between texts of different classes; ``groups`` has text and class.
+
+    With the runs of all texts in one order, rarest first, two texts that overlap by ``least`` share a run among
+    the first ones of both: as many as a text can miss, and one more.  A run that many texts share is split over many tasks.
+    """
+    sized = texts.join(groups, F.col("digest") == F.col("text")).select("text", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
+    holders = sized.groupBy("run").agg(F.count("*").alias("texts"), (F.min("class") != F.max("class")).alias("between"))
+    rarest = Window.partitionBy("text").orderBy("texts", "run")
+    first = sized.join(holders, "run").withColumn("rank", F.row_number().over(rarest))
+    first = first.where(F.col("between") & (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1))
+    parts = F.floor(F.col("texts") / rows_at_once).cast("int") + 1
+    first = staged(first.select("text", "class", "size", "run", parts.alias("parts")), "rarest-runs")
+    one = first.select("run", F.pmod(F.xxhash64("text"), "parts").cast("int").alias("part"), "text", "class", "size")
+    other = first.select(
+        "run", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("text").alias("leader"),
+        F.col("class").alias("other_class"), F.col("size").alias("other_size"),
+    )
+    alike = (F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9) & (F.col("class") < F.col("other_class"))
+    return linked(staged(one.join(other, ["run", "part"]).where(alike).select("text", "leader").distinct(), "pairs-between"), texts, least)
+
+
 def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once: int = 8, rounds: int = 3) -> DataFrame:
     """Links between different texts with an overlap of at least ``least``, enough of them to join each class.
 
@@ -180,13 +202,14 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
     matches one leaves with it, and the rest of the bucket takes new leaders, for at most ``rounds`` rounds.
     So a small bucket is compared in full, and one of many copies costs a few comparisons per text.  Two neighbouring
     bands together make finer buckets, where even texts of a large group meet their closest relatives.
-    Within a large group a link can stay unseen; its texts part only if no other links connect them.
+    The texts of the buckets that were too large for that are then searched for all links between the classes found.
     """
     finer = F.transform(F.sequence(F.lit(0), F.size("bands") - 1), lambda i: F.xxhash64(F.get("bands", i), F.get("bands", (i + 1) % BANDS)))
     every = F.when(F.size("bands") > 0, F.concat("bands", finer))
     keys = rows.dropDuplicates(["digest"]).select("digest", F.explode(every).alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("texts")).where("texts > 1")
     members = staged(keys.join(shared, "band"), "buckets")
+    large = members.where(F.col("texts") > leaders_at_once).select("digest").distinct()
     meets = members.groupBy("digest").agg(F.sum("texts").alias("meets"))
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.unhex(F.md5("text")))
     texts = staged(numbered_runs(texts.join(meets.select("digest"), "digest", "left_semi").dropDuplicates(["digest"])), "bucket-texts")
@@ -202,13 +225,18 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
         links = staged(linked(pairs, texts, least), "links")
         found = links if found is None else found.union(links)
         if last or links.isEmpty():
-            return found
+            break
         matched = compared.join(
             links.select(F.col("text").alias("a"), F.col("leader").alias("b")),
             (F.col("text.digest") == F.col("a")) & (F.col("leader.digest") == F.col("b")),
         )
         gone = matched.select("band", "text").union(leaders).distinct()
         members = staged(members.join(gone, ["band", "text"], "left_anti"), "members")
+    if large.isEmpty():
+        return found
+    groups = large.withColumnRenamed("digest", "text").join(components(found), "text", "left")
+    groups = staged(groups.select("text", F.coalesce("class", "text").alias("class")), "groups")
+    return found.union(staged(links_between(groups, texts, least), "links"))
 
 
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
