@@ -30,6 +30,8 @@ CASES = [
     ("rebalancing_events", live_sql.REBALANCING_EVENTS),
     ("station_empty_streaks", live_sql.STATION_EMPTY_STREAKS),
     ("rebalancing_by_hour", live_sql.REBALANCING_BY_HOUR),
+    ("shortage_without_alternative", live_sql.SHORTAGE_WITHOUT_ALTERNATIVE),
+    ("organic_station_flow", live_sql.ORGANIC_STATION_FLOW),
 ]
 
 

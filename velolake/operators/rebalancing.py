@@ -9,7 +9,7 @@ station's previous non-empty slice, found on a one-row-per-slice table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE_SECONDS = 86400
@@ -86,3 +86,25 @@ def rebalancing_by_hour(events: DataFrame) -> DataFrame:
         F.count(F.when(F.col("change") < 0, F.lit(1))).alias("drains"),
         F.sum(F.abs("change")).cast("bigint").alias("bikes_moved"),
     )
+
+
+def organic_flow(decoded: DataFrame, max_change: int = 5) -> DataFrame:
+    """Bikes taken and returned per station and UTC hour, without changes of more than ``max_change`` at once.
+
+    Those are probably rebalancing trucks and are summed apart, so that returns minus departures plus excluded
+    bikes add up to the change in a station's stock.  A change belongs to the hour of the later report.
+    """
+    pairs = consecutive_reports(one_report_per_time(decoded.where(F.col("event_time").isNotNull())))
+    change = F.col("bikes_after").cast("bigint") - F.col("bikes_before")
+    hour = F.timestamp_seconds(F.floor(F.col("reported_after") / 3600) * 3600)
+    small = F.abs(F.col("change")) <= max_change
+
+    def total(value: Column, condition: Column) -> Column:
+        return F.sum(F.when(condition, value).otherwise(0)).cast("bigint")
+
+    return pairs.withColumn("change", change).groupBy("station_id", hour.alias("hour_start")).agg(
+        total(-F.col("change"), small & (F.col("change") < 0)).alias("bikes_taken"),
+        total(F.col("change"), small & (F.col("change") > 0)).alias("bikes_returned"),
+        F.count(F.when(~small, F.lit(1))).alias("excluded_changes"),
+        total(F.col("change"), ~small).alias("excluded_bikes"),
+    )

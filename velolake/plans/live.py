@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from velolake.functions.status import event_time
 from velolake.operators import availability as av
 from velolake.operators import bridge as br
-from velolake.operators import clusters, demand, marts, rebalancing
+from velolake.operators import clusters, demand, marts, proximity, rebalancing
 from velolake.plans import trips
 from velolake.session import checkpointed, new_run_dir
 from velolake.sources import feeds
@@ -231,3 +231,14 @@ def station_empty_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebalancing_by_hour(spark: SparkSession, data_dir: str, min_jump: int = 10) -> DataFrame:
     """When stations get restocked or drained: rebalancing events per station and New York hour."""
     return rebalancing.rebalancing_by_hour(rebalancing_events(spark, data_dir, min_jump))
+
+
+def shortage_without_alternative(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
+    """Per station: its empty windows, and those in which no station within ``radius_m`` had a bike either."""
+    stored = checkpointed(windows(spark, data_dir).select("station_id", "window_start", "avg_bikes_available"))
+    return proximity.shortage_without_alternative(stored, clusters.latest_locations(read_station_feed_docs(spark, data_dir)), radius_m)
+
+
+def organic_station_flow(spark: SparkSession, data_dir: str, max_change: int = 5) -> DataFrame:
+    """Bikes taken and returned by riders per station and hour, with probable rebalancing set apart."""
+    return rebalancing.organic_flow(decoded_messages(spark, data_dir, keep_broker_columns=True), max_change)

@@ -348,3 +348,48 @@ SELECT station_id,
        CAST(sum(abs(change)) AS BIGINT) AS bikes_moved
 FROM ev GROUP BY 1, 2"""
 )
+
+SHORTAGE_WITHOUT_ALTERNATIVE = (
+    "WITH " + DECODED_CTE + "," + BRIDGE_CTE + """,
+located AS (
+  SELECT gbfs_station_id AS station_id, lat, lon FROM feed_rows WHERE lat IS NOT NULL AND lon IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY gbfs_station_id ORDER BY last_updated DESC, lat DESC, lon DESC) = 1
+),
+near AS (
+  SELECT a.station_id, b.station_id AS other
+  FROM located a JOIN located b ON a.station_id <> b.station_id
+   AND 2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+       + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 500
+),
+empties AS (
+  SELECT w.station_id, EXISTS (
+    SELECT 1 FROM near n JOIN windows o ON o.station_id = n.other
+    WHERE n.station_id = w.station_id AND o.window_start = w.window_start AND o.avg_bikes_available > 0) AS helped
+  FROM windows w WHERE w.avg_bikes_available = 0
+)
+SELECT e.station_id, count(*) AS empty_windows,
+       CASE WHEN any_value(l.lat) IS NOT NULL THEN count(*) FILTER (WHERE NOT helped) END AS stranded_windows,
+       CASE WHEN any_value(l.lat) IS NOT NULL THEN count(*) FILTER (WHERE NOT helped) * 5 / 60.0 END AS hours_stranded
+FROM empties e LEFT JOIN located l USING (station_id) GROUP BY e.station_id"""
+)
+
+ORGANIC_STATION_FLOW = (
+    "WITH " + DECODED_CTE + """,
+reports AS (
+  SELECT station_id, last_reported, num_bikes_available AS bikes FROM events
+  WHERE station_id IS NOT NULL AND event_time IS NOT NULL AND num_bikes_available IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, last_reported
+                             ORDER BY kafka_timestamp DESC, kafka_partition DESC, kafka_offset DESC) = 1
+),
+changes AS (
+  SELECT station_id, make_timestamp(last_reported // 3600 * 3600 * 1000000) AS hour_start,
+         bikes - lag(bikes) OVER (PARTITION BY station_id ORDER BY last_reported) AS change
+  FROM reports
+)
+SELECT station_id, hour_start,
+       CAST(coalesce(sum(-change) FILTER (WHERE change BETWEEN -5 AND -1), 0) AS BIGINT) AS bikes_taken,
+       CAST(coalesce(sum(change) FILTER (WHERE change BETWEEN 1 AND 5), 0) AS BIGINT) AS bikes_returned,
+       count(*) FILTER (WHERE abs(change) > 5) AS excluded_changes,
+       CAST(coalesce(sum(change) FILTER (WHERE abs(change) > 5), 0) AS BIGINT) AS excluded_bikes
+FROM changes WHERE change IS NOT NULL GROUP BY 1, 2"""
+)
