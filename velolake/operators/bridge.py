@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velolake.operators.merge import replace_by_key
 from velolake.sources.feeds import flatten_station_feed
 
 BRIDGE_COLUMNS = ["gbfs_station_id", "short_name", "station_name", "last_refreshed"]
@@ -48,7 +47,11 @@ def current_bridge(docs: DataFrame) -> DataFrame:
 
     Documents whose refresh fails (a station listed twice) change nothing.
     """
-    rows = flatten_station_feed(valid_documents(docs))
+    return latest_listing(flatten_station_feed(valid_documents(docs)))
+
+
+def latest_listing(rows: DataFrame) -> DataFrame:
+    """Per feed station the listing of the latest document; of documents with the same time, the greatest listing."""
     latest = rows.groupBy("gbfs_station_id").agg(
         F.max(F.struct("last_refreshed", "short_name", "station_name")).alias("_v")
     )
@@ -69,14 +72,15 @@ def upsert_refresh(existing: DataFrame | None, document: DataFrame) -> tuple[Dat
     """Apply one station information document to the bridge.
 
     Returns ``(new_table, listed)`` where ``listed`` is the document's flattened
-    rows.  Rows of the document replace rows with the same ``gbfs_station_id``
-    (NULLs included); every other existing row is kept unchanged.  The caller
-    checks ``listed`` for repeated IDs before publishing.
+    rows.  Rows of the document replace older rows with the same ``gbfs_station_id``
+    (NULLs included); every other existing row is kept unchanged.  Of documents with the same
+    time, the greatest listing stays, whichever comes first.  The caller checks ``listed``
+    for repeated IDs before publishing.
     """
     listed = flatten_station_feed(document).select(*BRIDGE_COLUMNS)
     if existing is None:
         return listed, listed
-    return replace_by_key(existing.select(*BRIDGE_COLUMNS), listed, "gbfs_station_id"), listed
+    return latest_listing(existing.select(*BRIDGE_COLUMNS).unionByName(listed)), listed
 
 
 def station_history(docs: DataFrame) -> DataFrame:

@@ -71,8 +71,3 @@ def incremental_rows(source: DataFrame, mark: str | None, column: str) -> DataFr
         return source
     return source.where(F.col(column) > F.lit(mark))
 
-
-def replace_by_key(target: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """Target rows whose key is not in ``new``, plus all of ``new``."""
-    kept = target.join(new.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(new.select(*target.columns))

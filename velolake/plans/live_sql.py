@@ -393,3 +393,17 @@ SELECT station_id, hour_start,
        CAST(coalesce(sum(change) FILTER (WHERE abs(change) > 5), 0) AS BIGINT) AS excluded_bikes
 FROM changes WHERE change IS NOT NULL GROUP BY 1, 2"""
 )
+
+STATION_ROLLUP_RETENTION = (
+    "WITH " + DECODED_CTE + """,
+dated AS (
+  SELECT *, CAST(window_start AS DATE) AS day, CAST((SELECT max(window_start) FROM windows) AS DATE) - 1 AS last_rolled FROM windows
+)
+SELECT station_id, 'window' AS grain, window_start AS period_start, 1 AS windows, CASE WHEN avg_bikes_available = 0 THEN 1 ELSE 0 END AS empty_windows,
+       avg_bikes_available AS mean_avg_bikes, avg_bikes_available AS min_avg_bikes, avg_bikes_available AS max_avg_bikes
+FROM dated WHERE day > last_rolled
+UNION ALL
+SELECT station_id, 'day', CAST(day AS TIMESTAMP), count(*), count(*) FILTER (WHERE avg_bikes_available = 0),
+       avg(avg_bikes_available), min(avg_bikes_available), max(avg_bikes_available)
+FROM dated WHERE day <= last_rolled GROUP BY station_id, day"""
+)

@@ -20,10 +20,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.session import new_run_dir
+from velolake.operators import availability as av
+from velolake.plans import refresh, trips
+from velolake.session import checkpointed, new_run_dir
 from velolake.sources.feeds import with_batch_hour
-from velolake.sources.tables import read_status_messages
+from velolake.sources.tables import STATUS_MESSAGE_SCHEMA, read_status_messages
 from velolake.streaming import availability_stream as stream
+from velolake.streaming.compaction import EditionedTable
 
 
 class HourlyReplay:
@@ -80,13 +83,16 @@ class HourlyReplay:
         The records are read and staged once, partitioned by hour; each step then
         only renames one hour's folder into the topic.
         """
-        hours = self.stage_hours(messages)
+        self.run_hours(self.stage_hours(messages), self.table)
+
+    def run_hours(self, hours: list[int], table: str) -> None:
+        """Process staged hours one by one, from where the checkpoint stands, into the folder ``table``."""
         if not hours:
             return
         self.release_hour(hours[0])
         query = stream.start(
             stream.read_topic_files(self.spark, self.topic),
-            self.table,
+            table,
             self.checkpoint,
             available_now=False,
             processing_time="0 seconds",
@@ -99,6 +105,11 @@ class HourlyReplay:
         finally:
             query.stop()
 
+    def drop_topic(self) -> None:
+        """Empty the topic folder that this replay filled, as a broker does when its retention runs out."""
+        none = self.spark.createDataFrame([], STATUS_MESSAGE_SCHEMA)
+        none.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.topic)
+
     def catch_up(self) -> None:
         query = stream.start(stream.read_topic_files(self.spark, self.topic), self.table, self.checkpoint)
         query.awaitTermination()
@@ -112,3 +123,42 @@ def live_availability_stream(spark: SparkSession, data_dir: str, out_dir: str |
     replay = HourlyReplay(spark, out_dir or new_run_dir(spark, "live-stream"))
     replay.run(read_status_messages(spark, data_dir))
     return replay.table_now()
+
+
+def live_table_compaction(spark: SparkSession, data_dir: str, compact_every: int = 12, out_dir: str | None = None) -> DataFrame:
+    """Replay the topic with the stored table compacted after every ``compact_every`` hours and at the end; return the table."""
+    replay = HourlyReplay(spark, out_dir or new_run_dir(spark, "live-compacted"))
+    table = EditionedTable(spark, replay.table)
+    hours = replay.stage_hours(read_status_messages(spark, data_dir))
+    for at in range(0, len(hours), compact_every):
+        replay.run_hours(hours[at : at + compact_every], table.current())
+        table.compact()
+    table.empty_before()
+    return table.read()
+
+
+def stored_live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All live panels from stored tables alone: availability, bridge and station dimension, with the topic's records gone.
+
+    So the shortage history reaches back further than the topic's retention.
+    """
+    root = out_dir or new_run_dir(spark, "stored-dashboard")
+    replay = HourlyReplay(spark, f"{root}/live")
+    replay.run(read_status_messages(spark, data_dir))
+    bridge = refresh.station_reference_refresh(spark, data_dir, f"{root}/reference")
+    trips.stations(spark, data_dir).write.parquet(f"{root}/dim_station")
+    replay.drop_topic()
+    return dashboard_from_tables(replay.table_now(), bridge, spark.read.parquet(f"{root}/dim_station"))
+
+
+def dashboard_from_tables(availability: DataFrame, bridge: DataFrame, stations: DataFrame) -> DataFrame:
+    """The empty count, both top-ten lists and the shortage list, the first three from one latest window."""
+    now = av.dashboard_from_mapped(checkpointed(av.latest_mapped(availability, av.latest_window(availability), bridge, stations)))
+    none = F.lit(None)
+    shortage = av.chronic_shortage(availability, bridge, stations).select(
+        F.lit("shortage").alias("panel"), "rank", "display_name", none.cast("string").alias("station_id"),
+        F.col("empty_windows").cast("double").alias("value"), "hours_empty", none.cast("timestamp").alias("window_start"),
+    )
+    return now.select(
+        "panel", "rank", "display_name", "station_id", "value", none.cast("double").alias("hours_empty"), "window_start"
+    ).unionByName(shortage)
