@@ -32,6 +32,7 @@ CASES = [
     ("station_daily_flow", trips_sql.STATION_DAILY_FLOW),
     ("top_routes", trips_sql.TOP_ROUTES),
     ("rideable_share_by_month", trips_sql.RIDEABLE_SHARE_BY_MONTH),
+    ("daily_ridership_vs_usual", trips_sql.DAILY_RIDERSHIP_VS_USUAL),
 ]
 
 

@@ -294,3 +294,28 @@ def rideable_share_by_month(fact: DataFrame) -> DataFrame:
     return counts.select(
         "trip_month", "region", "rideable_type", "trip_count", (F.col("trip_count") / total).alias("share")
     )
+
+
+def daily_ridership_vs_usual(silver: DataFrame) -> DataFrame:
+    """Each region's trips per day against the median of the same weekday, with rider mix and peak hour.
+
+    The days are those of the monthly loads that brought the region rows, also days without trips, so outages show.
+    Trips are summed per hour first; all later steps see a few rows per day.
+    """
+    month_start = F.to_date(F.concat("source_month", F.lit("01")), "yyyyMMdd")
+    months = silver.where(F.col("source_month").rlike(r"^\d{4}(0[1-9]|1[0-2])$")).select("region", "source_month").distinct()
+    days = months.select("region", F.explode(F.sequence(month_start, F.last_day(month_start))).alias("date"))
+    hours = silver.groupBy("region", F.to_date("started_at").alias("date"), F.hour("started_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.count(F.when(F.col("member_casual") == "member", 1)).alias("members"), F.count("member_casual").alias("riders")
+    )
+    found = hours.groupBy("region", "date").agg(
+        F.sum("trips").alias("trips"), F.sum("members").alias("members"), F.sum("riders").alias("riders"),
+        F.max_by("hour", F.struct("trips", -F.col("hour"))).alias("peak_hour"),
+    )
+    every = days.join(found, ["region", "date"], "left").withColumn("trips", F.coalesce("trips", F.lit(0)).cast("bigint"))
+    # A region has one row per day here, so a weekday's window holds about 52 rows a year.
+    usual = F.median("trips").over(Window.partitionBy("region", F.weekday("date")))
+    return every.withColumn("usual_trips", usual).select(
+        "region", "date", "trips", "usual_trips", (F.try_divide("trips", "usual_trips") - 1).alias("deviation"),
+        F.try_divide("members", "riders").alias("member_share"), F.col("peak_hour").cast("int").alias("peak_hour"),
+    )

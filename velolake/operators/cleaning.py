@@ -18,8 +18,8 @@ from velolake.sources.tables import COORDINATE_COLUMNS, TRIP_COLUMNS
 SILVER_COLUMNS = TRIP_COLUMNS + ["region", "trip_month", "source_month"]
 
 # The order that picks the surviving copy of a ride: earliest start, then
-# earliest end.  Copies tied on both are normally the same trip; the remaining
-# keys only make the choice deterministic.  The columns of the fact table come
+# earliest end.  Copies tied on both are normally the same trip; of others the
+# smallest values stay, and a known value goes before a missing one.  The columns of the fact table come
 # first, so deduplicating on a prefix of this order (reading fewer columns)
 # keeps exactly the fact values that deduplicating on the whole order keeps.
 KEEP_ORDER = [
@@ -31,9 +31,9 @@ KEEP_ORDER = [
     "rideable_type",
     "source_file",
     "start_station_name",
+    "end_station_name",
     "start_lat",
     "start_lng",
-    "end_station_name",
     "end_lat",
     "end_lng",
 ]
@@ -98,7 +98,7 @@ def keep_earliest_per_ride(valid: DataFrame, order: list[str] | None = None) ->
     """
     order = KEEP_ORDER if order is None else order
     # ride_id leads: its sort prefix discriminates, unlike the few month labels.
-    w = Window.partitionBy("ride_id", "source_month").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    w = Window.partitionBy("ride_id", "source_month").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     return valid.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 

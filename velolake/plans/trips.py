@@ -9,9 +9,12 @@ that table (``velolake.plans.loads.Lake.read_fact``), panels take it as
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from velolake.operators import analytics, cleaning, marts
+from velolake.operators import analytics, cleaning, forecast, marts
+from velolake.session import checkpointed
 from velolake.sources.tables import read_trip_records
 
 
@@ -182,3 +185,16 @@ def approx_active_stations_per_day(spark: SparkSession, data_dir: str, fact_tabl
 def rideable_share_by_month(spark: SparkSession, data_dir: str, fact_table: DataFrame | None = None) -> DataFrame:
     """Classic against electric bikes: trips and share per trip month and region."""
     return analytics.rideable_share_by_month(_fact(spark, data_dir, fact_table))
+
+
+def daily_ridership_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips against the usual for its weekday and region, with rider mix and peak hour."""
+    return analytics.daily_ridership_vs_usual(cleaning.clean_trips(read_trip_records(spark, data_dir), ["started_at", "member_casual"]))
+
+
+def station_demand_forecast(
+    spark: SparkSession, data_dir: str, train_from: dt.date = dt.date(2026, 5, 1), week_start: dt.date = dt.date(2026, 7, 25)
+) -> DataFrame:
+    """Departures per station and hour in the week from ``week_start``, forecast from the trips before it."""
+    departures = cleaning.clean_trips(read_trip_records(spark, data_dir), ["started_at", "start_station_id"])
+    return forecast.station_demand_forecast(checkpointed(forecast.departures_by_hour(departures)), train_from, week_start)

@@ -37,7 +37,9 @@ silver AS (
   FROM parsed
   WHERE started_at IS NOT NULL AND ended_at IS NOT NULL AND ended_at > started_at
   QUALIFY row_number() OVER (PARTITION BY source_month, ride_id ORDER BY
-      started_at NULLS FIRST, ended_at NULLS FIRST, member_casual NULLS FIRST, start_station_id NULLS FIRST, end_station_id NULLS FIRST, rideable_type NULLS FIRST, source_file NULLS FIRST, start_station_name NULLS FIRST, start_lat NULLS FIRST, start_lng NULLS FIRST, end_station_name NULLS FIRST, end_lat NULLS FIRST, end_lng NULLS FIRST) = 1
+      started_at, ended_at, member_casual NULLS LAST, start_station_id NULLS LAST, end_station_id NULLS LAST, rideable_type NULLS LAST,
+      source_file NULLS LAST, start_station_name NULLS LAST, end_station_name NULLS LAST, start_lat NULLS LAST, start_lng NULLS LAST,
+      end_lat NULLS LAST, end_lng NULLS LAST) = 1
 )"""
 )
 
@@ -307,3 +309,26 @@ SELECT trip_month, region, rideable_type, count(*) AS trip_count,
        count(*) / sum(count(*)) OVER (PARTITION BY trip_month, region) AS share
 FROM fact WHERE rideable_type IS NOT NULL GROUP BY 1, 2, 3"""
 )
+
+DAILY_RIDERSHIP_VS_USUAL = (
+    "WITH " + SILVER_CTE + """,
+months AS (
+  SELECT DISTINCT region, strptime(source_month || '01', '%Y%m%d')::DATE AS first FROM silver
+  WHERE regexp_full_match(source_month, '\\d{4}(0[1-9]|1[0-2])')
+),
+days AS (SELECT region, unnest(generate_series(first, last_day(first), INTERVAL 1 DAY))::DATE AS date FROM months),
+counted AS (
+  SELECT d.region, d.date, count(s.ride_id) AS trips,
+         count(*) FILTER (WHERE s.member_casual = 'member') / nullif(count(s.member_casual), 0) AS member_share
+  FROM days d LEFT JOIN silver s ON s.region = d.region AND s.started_at::DATE = d.date GROUP BY 1, 2
+),
+peaks AS (
+  SELECT region, started_at::DATE AS date, hour(started_at) AS peak_hour FROM silver GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY region, started_at::DATE ORDER BY count(*) DESC, hour(started_at)) = 1
+),
+usual AS (SELECT region, dayofweek(date) AS weekday, median(trips) AS usual_trips FROM counted GROUP BY 1, 2)
+SELECT c.region, c.date, c.trips, u.usual_trips, CASE WHEN u.usual_trips <> 0 THEN c.trips / u.usual_trips - 1 END AS deviation,
+       c.member_share, CAST(p.peak_hour AS INTEGER) AS peak_hour
+FROM counted c JOIN usual u ON u.region = c.region AND u.weekday = dayofweek(c.date)
+LEFT JOIN peaks p ON p.region = c.region AND p.date = c.date"""
+)
