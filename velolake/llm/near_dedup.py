@@ -9,6 +9,7 @@ agree in a place with the probability of their weighted Jaccard similarity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -172,26 +173,42 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
-def links_between(groups: DataFrame, texts: DataFrame, least: float, rows_at_once: int = 256) -> DataFrame:
+def links_between(groups: DataFrame, texts: DataFrame, least: float, step: float = 0.01) -> DataFrame:
     """All links of at least ``least`` between texts of different classes; ``groups`` has text and class.
 
-    With the runs of all texts in one order, rarest first, two texts that overlap by ``least`` share a run among
-    the first ones of both: as many as a text can miss, and one more.  A run that many texts share is split over many tasks.
+    Two texts that overlap by ``least`` lack only so many of each other's runs, a ninth for 0.8 and equal sizes.  With the runs of all
+    texts in one order, rarest first, they therefore share one among that many, and one more, of each.  A copy too far from its
+    original has more runs of its own than that, so members of a large family rarely meet here.  How many runs count depends on
+    both sizes: texts are put in classes of sizes that differ by ``step``, and a run stands for the partners' classes for which it counts.
     """
     sized = texts.join(groups, F.col("digest") == F.col("text")).select("text", "class", F.size("runs").alias("size"), F.explode("runs").alias("run"))
     holders = sized.groupBy("run").agg(F.count("*").alias("texts"), (F.min("class") != F.max("class")).alias("between"))
     rarest = Window.partitionBy("text").orderBy("texts", "run")
-    first = sized.join(holders, "run").withColumn("rank", F.row_number().over(rarest))
-    first = first.where(F.col("between") & (F.col("rank") <= F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1))
-    parts = F.floor(F.col("texts") / rows_at_once).cast("int") + 1
-    first = staged(first.select("text", "class", "size", "run", parts.alias("parts")), "rarest-runs")
-    one = first.select("run", F.pmod(F.xxhash64("text"), "parts").cast("int").alias("part"), "text", "class", "size")
-    other = first.select(
-        "run", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("text").alias("leader"),
-        F.col("class").alias("other_class"), F.col("size").alias("other_size"),
+    first = sized.join(holders, "run").withColumn("rank", F.row_number().over(rarest)).where("between")
+    # Of sizes x and y, an overlap of ``least`` means least / (1 + least) * (x + y) common runs, and as many places are left for the first.
+    largest = (F.col("size") - F.col("rank") + 1) * (1 + least) / least - F.col("size") + 1e-6
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size + 1e-6) / math.log1p(step)).cast("int")
+
+    first = first.where(largest >= F.col("size") * least).select("text", "class", "size", "rank", "run", largest.alias("largest"))
+    first = staged(first, "rarest-runs")
+    shared = first.groupBy("run").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b").select("run")
+    partners = F.sequence(size_class(F.col("size") * least), size_class(F.least("largest", F.col("size") / least)))
+    meeting = first.join(shared, "run").select("text", "class", "size", "largest", "run", size_class(F.col("size")).alias("own"), F.explode(partners).alias("partner"))
+    place = ["run", "low", "high"]
+    meeting = staged(meeting.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")}), "meetings")
+    # The largest class of each place stands on one side only, so that its members don't meet each other.
+    counts = meeting.groupBy(*place, "class").agg(F.count("*").alias("texts"))
+    top = counts.groupBy(*place).agg(F.max(F.struct("texts", "class"))["class"].alias("top"), F.count("*").alias("classes")).where("classes > 1")
+    one = meeting.join(top.drop("classes"), place).where("class != top")
+    other = meeting.select(
+        *place, F.col("text").alias("leader"), F.col("class").alias("other_class"), F.col("size").alias("other_size"),
+        F.col("largest").alias("other_largest"), F.col("partner").alias("other_partner"),
     )
-    alike = (F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9) & (F.col("class") < F.col("other_class"))
-    return linked(staged(one.join(other, ["run", "part"]).where(alike).select("text", "leader").distinct(), "pairs-between"), texts, least)
+    apart = (F.col("class") < F.col("other_class")) | (F.col("other_class") == F.col("top")) & (F.col("class") != F.col("top"))
+    fits = (F.col("own") == F.col("other_partner")) & (F.col("size") <= F.col("other_largest")) & (F.col("other_size") <= F.col("largest"))
+    return linked(staged(one.join(other, place).where(apart & fits).select("text", "leader").distinct(), "pairs-between"), texts, least)
 
 
 def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once: int = 8, rounds: int = 3) -> DataFrame:
@@ -240,26 +257,27 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
 
 
 def near_copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """One row per document: doc_id, class_id (smallest doc_id of its class), class_size and kept (whether it is that one).
+    """One row per document: doc_id, digest of its text, class_id (smallest doc_id of its class), class_size and kept (whether it is that one).
 
     Documents are in one class if links of at least ``least`` connect them; equal texts always are, null and
-    empty ones too.  A text of fewer than five words counts as one run.  Rows that repeat a doc_id share its verdict.
+    empty ones too.  A text of fewer than five words counts as one run.  Rows that repeat a doc_id and its text share a verdict.
     A class in which no row has a doc_id has a null class_id and keeps all its rows.
     """
     rows = staged(signed(docs), "signatures")
     classes = components(near_links(docs, rows, least)).withColumnRenamed("text", "digest")
-    member = rows.select("doc_id", "digest").join(classes, "digest", "left").select("doc_id", F.coalesce("class", "digest").alias("class"))
+    member = rows.select("doc_id", "digest").join(classes, "digest", "left").select("doc_id", "digest", F.coalesce("class", "digest").alias("class"))
     member = staged(member, "class-members")
     first = member.groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return member.join(first, "class").select("doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    return member.join(first, "class").select("doc_id", "digest", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each class, all columns kept."""
-    dropped = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("__dropped"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("__dropped")), "left_anti")
+    """One document of each class, all columns kept.  Rows go by doc_id and text, so those without a doc_id are told apart."""
+    dropped = near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("__dropped"), F.col("digest").alias("__digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("__dropped")) & (F.unhex(F.md5(F.coalesce("text", F.lit("")))) == F.col("__digest"))
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_copies(read_table(spark, data_dir, "documents"))
+    return near_copies(read_table(spark, data_dir, "documents")).drop("digest")
