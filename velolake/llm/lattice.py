@@ -2,14 +2,13 @@
 
 The pieces come from an existing vocabulary, their probabilities from how that
 vocabulary cuts the training words.  No piece reaches over white space, so the probability of a text is the
-product over its words, and each word needs its lattice only once.
+product over its words.  Each distinct word of all texts gets its lattice once, and the texts then add up what their words have.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-import operator
 from collections import Counter
 from collections.abc import Iterator
 
@@ -37,7 +36,7 @@ def processor(vocabulary: bytes) -> sentencepiece.SentencePieceProcessor:
 
 
 def word_counts(docs: DataFrame, words_at_once: int = 200_000) -> DataFrame:
-    """word (UTF-8) and n over all texts."""
+    """word (UTF-8) and n, its count over the texts marked as ``training``; words of other texts alone have 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
@@ -48,13 +47,17 @@ def word_counts(docs: DataFrame, words_at_once: int = 200_000) -> DataFrame:
             return rows
 
         for batch in batches:
-            for text in batch["text"]:
-                found.update(words_of(text.as_py()))
+            for text, training in zip(batch["text"], batch["training"].to_pylist()):
+                words = words_of(text.as_py())
+                if training:
+                    found.update(words)
+                else:
+                    found.update(dict.fromkeys(words, 0))
                 if len(found) >= words_at_once:
                     yield taken()
         yield taken()
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text", "training").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def piece_counts(words: DataFrame, vocabulary: bytes) -> np.ndarray:
@@ -76,11 +79,11 @@ def piece_counts(words: DataFrame, vocabulary: bytes) -> np.ndarray:
     return counts
 
 
-class Lattice(dict):
-    """Log probability of words, remembered by word."""
+class Lattice:
+    """Log probability of words over all ways to cut them into pieces."""
 
-    def __init__(self, vocabulary: bytes, counts: np.ndarray, texts: int, max_words: int = 400_000):
-        cutter, self.max_words = processor(vocabulary), max_words
+    def __init__(self, vocabulary: bytes, counts: np.ndarray, texts: int):
+        cutter = processor(vocabulary)
         logs = np.log(counts + 0.5) - math.log(counts.sum() + texts + 0.5 * (len(counts) + 1))
         ids = range(len(counts))
         self.pieces = {cutter.id_to_piece(i): float(logs[i]) for i in ids if not (cutter.is_control(i) or cutter.is_unknown(i) or cutter.is_byte(i))}
@@ -90,7 +93,7 @@ class Lattice(dict):
         #: The end of a text is a token too.
         self.end = math.log(texts + 0.5) - math.log(counts.sum() + texts + 0.5 * (len(counts) + 1))
 
-    def __missing__(self, word: bytes) -> float:
+    def __getitem__(self, word: bytes) -> float:
         """Forward recursion over the lattice: each place sums all ways to reach it, in log space."""
         text, known = WORD_START + word.decode(errors="replace"), self.grown.get
         ways: list[list[float]] = [[] for _ in text] + [[]]
@@ -107,75 +110,82 @@ class Lattice(dict):
             here = ways[start + 1]
             best = max(here)
             reached = best if len(here) == 1 else best + math.log(sum([math.exp(w - best) for w in here]))
-        if len(self) >= self.max_words:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = reached
         return reached
 
 
-@functools.lru_cache(maxsize=1)
-def lattice_of(vocabulary: bytes, counts: bytes, texts: int) -> Lattice:
-    """One lattice per worker process, so that later tasks find the words of earlier ones."""
-    return Lattice(vocabulary, np.frombuffer(counts), texts)
+def word_scores(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """Add ``log``, the log probability of each distinct word."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            logs = pa.array(map(lattice.__getitem__, batch["word"].to_pylist()), pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], logs], ["word", "n", "log"])
+
+    return words.mapInArrow(score, "word binary, n long, log double")
 
 
-def likelihoods(docs: DataFrame, training: Column, vocabulary: bytes, frequent_words: int = 50_000) -> DataFrame:
+def likelihoods(docs: DataFrame, training: Column, vocabulary: bytes, frequent_words: int = 500_000) -> DataFrame:
     """n_tokens, n_known, train_tokens, base_score and score of every document (doc_id, text), learned where ``training`` holds.
 
     ``score`` is the log10 probability under the subword lattice, ``base_score`` that of smoothed word counts; both
-    take the end of the text as a token.  A null text counts as empty.  The counts of the ``frequent_words`` most
-    frequent words go to every task; all other words meet their counts in a join, where none of them is hot.
+    take the end of the text as a token.  A null text counts as empty.  Words that make up one in ``frequent_words`` of all tokens or
+    more, which can't be more than that many, go to every task with their scores.  All others meet theirs in a join, where none of them is hot.
     """
-    learned = docs.where(training)
-    words = staged(word_counts(learned), "word-counts")
-    texts = learned.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    marked = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    words = staged(word_counts(marked), "word-counts")
+    texts = marked.where("training").count()
+    known = words.where("n > 0")
+    total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = total + texts
     scale = math.log10(tokens + 0.1 * (distinct + (texts > 0) + 1))
-    frequent = {bytes(r.word): r.n for r in words.orderBy(F.desc("n"), "word").limit(frequent_words).collect()}
-    counts = piece_counts(words, vocabulary).tobytes()
+    lattice = Lattice(vocabulary, piece_counts(known, vocabulary), texts)
+    words = staged(word_scores(words, lattice), "word-scores")
+    often = words.where((F.col("n") > 0) & (F.col("n") * frequent_words >= total) & (F.octet_length("word") <= 64))
+    # Per word: its own part of both scores.
+    frequent = {bytes(r.word): (math.log10(r.n + 0.1) - scale, r.log) for r in often.collect()}
+    end_base, end_score = math.log10(texts + 0.1) - scale, lattice.end
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()),
-        ("score", pa.float64()), ("rare", pa.list_(pa.binary())), ("times", pa.list_(pa.int64())),
+        ("log", pa.float64()), ("rare", pa.list_(pa.binary())), ("times", pa.list_(pa.int64())),
     ])
 
     def score(batches: Iterator[pa.RecordBatch], rows_at_once: int = 500) -> Iterator[pa.RecordBatch]:
-        lattice = lattice_of(vocabulary, counts, texts)
-        known_logs = {w: math.log10(n + 0.1) - scale for w, n in frequent.items()}
         for batch in batches:
             for at in range(0, len(batch), rows_at_once):
                 some, rows = batch.slice(at, rows_at_once), []
                 for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
-                    found = Counter(words_of(text))
-                    common = found.keys() & known_logs.keys()
-                    rare = list(found.keys() - common)
-                    rows.append((
-                        doc_id, sum(found.values()) + 1, sum(found[w] for w in common) + (texts > 0),
-                        math.fsum(found[w] * known_logs[w] for w in common) + math.log10(texts + 0.1) - scale,
-                        (math.fsum(map(operator.mul, found.values(), map(lattice.__getitem__, found))) + lattice.end) / math.log(10),
-                        rare, [found[w] for w in rare],
-                    ))
+                    found, base, log, seen, rare = Counter(words_of(text)), end_base, end_score, int(texts > 0), []
+                    for word, times in found.items():
+                        scores = frequent.get(word)
+                        if scores:
+                            base += times * scores[0]
+                            log += times * scores[1]
+                            seen += times
+                        else:
+                            rare.append(word)
+                    rows.append((doc_id, sum(found.values()) + 1, seen, base, log, rare, [found[w] for w in rare]))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     scored = docs.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<binary>, times array<long>"
+        score, "doc_id long, n_tokens long, n_known long, base_score double, log double, rare array<binary>, times array<long>"
     )
     scored = staged(scored.withColumn("row", F.monotonically_increasing_id()), "scored-words")
     rare = (
         scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("item"))
         .select("row", F.col("item.rare").alias("word"), F.col("item.times").alias("times"))
-        .join(words, "word", "left")
+        .join(words, "word")
         .groupBy("row").agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 0.1) - scale)).alias("rare_score"),
+            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
+            F.sum(F.col("times") * (F.log10(F.col("n") + 0.1) - scale)).alias("rare_score"),
+            F.sum(F.col("times") * F.col("log")).alias("rare_log"),
         )
     )
     zero = F.lit(0)
     return scored.drop("rare", "times").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", zero)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("rare_score", zero)).alias("base_score"), "score",
+        (F.col("base_score") + F.coalesce("rare_score", zero)).alias("base_score"),
+        ((F.col("log") + F.coalesce("rare_log", zero)) / math.log(10)).alias("score"),
     )
 
 
