@@ -76,8 +76,7 @@ class Neighbours:
             others += 0 if known else n
         if found and others:
             found[OTHERS] = others
-        # Other words count a little less, or a few insults would be lost in a long text.
-        weights = {t: n ** (0.4 if t == OTHERS else 0.5) * self.idf[t] for t, n in found.items()}
+        weights = {t: math.sqrt(n) * self.idf[t] for t, n in found.items()}
         norm = math.sqrt(sum(w * w for w in weights.values()))
         return {t: w / norm for t, w in weights.items()}
 
