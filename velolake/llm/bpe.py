@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import codecs
 import functools
+import gc
 import hashlib
 import os
 import re
@@ -133,9 +134,9 @@ class Transducer:
 class Codec(dict):
     """Encoder and decoder of one vocabulary; as a dict it remembers the ids of short spans."""
 
-    def __init__(self, vocabulary: bytes, max_spans: int = 600_000):
+    def __init__(self, vocabulary: bytes, max_spans: int = 600_000, max_states: int = 300_000):
         ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, vocabulary.splitlines())}
-        self.transducer, self.max_spans = Transducer(ranks), max_spans
+        self.transducer, self.max_spans = Transducer(ranks, max_states), max_spans
         self.tokens = {r: t for t, r in ranks.items()}
         self.pieces = regex.compile(PATTERN).findall
         # No piece reaches across a space that stands before a visible character.
@@ -180,13 +181,18 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """doc_id, n_tokens and ids (array of int) of every document; null and empty texts have no ids."""
+    """doc_id, n_tokens and ids (array of int) of every document; null and empty texts have no ids.
+
+    Each task has a smaller encoder of its own and frees it, as the stages before and after share its worker's memory.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = codec(vocabulary).encode
+        coder = Codec(vocabulary, max_spans=300_000, max_states=100_000)
         for batch in batches:
-            ids = [array("i", encode(t)) for t in batch["text"]]
+            ids = [array("i", coder.encode(t)) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(x) for x in ids], "ids": ids})
+        del coder
+        gc.collect()
 
     return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long, ids array<int>")
 
