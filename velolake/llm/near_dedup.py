@@ -173,6 +173,18 @@ def components(links: DataFrame) -> DataFrame:
             return classes
 
 
+def spanning(links: DataFrame) -> DataFrame:
+    """Fewer links that join the same texts: each text with one of its leaders, and that one with the others.
+
+    A text has no more leaders than its buckets offer in all rounds, however large its group is.
+    """
+    near = links.groupBy("text").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    own = near.select("text", F.get("leaders", F.lit(0)).alias("leader"))
+    # Members of a family often have the same leaders.
+    across = near.select("leaders").distinct().select(F.explode("leaders").alias("text"), F.get("leaders", F.lit(0)).alias("leader"))
+    return staged(own.union(across.where("text != leader").distinct()), "spanning-links")
+
+
 def links_between(groups: DataFrame, texts: DataFrame, least: float, step: float = 0.01) -> DataFrame:
     """All links of at least ``least`` between texts of different classes; ``groups`` has text and class.
 
@@ -249,6 +261,7 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
         )
         gone = matched.select("band", "text").union(leaders).distinct()
         members = staged(members.join(gone, ["band", "text"], "left_anti"), "members")
+    found = spanning(found)
     if large.isEmpty():
         return found
     groups = large.withColumnRenamed("digest", "text").join(components(found), "text", "left")
