@@ -344,3 +344,20 @@ def test_numeric_station_id_is_a_wrong_type(spark):
     )
     rows = {r["kafka_offset"]: r["station_id"] for r in feeds.decode_messages(msgs).collect()}
     assert rows == {1: None, 2: "12"}
+
+
+def test_station_id_of_an_inner_object_does_not_count(spark):
+    ts = T(2026, 9, 1, tzinfo=dt.timezone.utc)
+    # Made-up values, each with the station ID that it should give.
+    cases = [
+        ('{"x": {"station_id": "z"}, "station_id": 5}', None),
+        ('{"x": {"station_id": 5}, "station_id": "z"}', "z"),
+        ('{"x": {"station_id": "z"}}', None),
+        ('{"x": {"station_id": "z"}, "station_id": null}', None),
+        ('{"x": {"station_id": "z"}, "station_id": true}', None),
+        (' {"station_id": "a{b"}', "a{b"),
+        ('{"station_id": "1900000000000000001", "x": {}}', "1900000000000000001"),
+    ]
+    rows = [("station_status", 0, i, ts, "k", value) for i, (value, _) in enumerate(cases)]
+    decoded = feeds.decode_messages(spark.createDataFrame(rows, STATUS_MESSAGE_SCHEMA)).collect()
+    assert {r["kafka_offset"]: r["station_id"] for r in decoded} == {i: station for i, (_, station) in enumerate(cases)}

@@ -54,4 +54,7 @@ def station_id_of(value: Column | str, parsed: Column) -> Column:
     ID sent as a number is a wrong type and must decode to NULL like any other.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(value.rlike(_STRING_STATION_ID), parsed)
+    quoted = value.rlike(_STRING_STATION_ID)
+    # With a second brace the quoted value may belong to an inner object, so the type of the outer one is looked up.
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.station_id", "variant"))
+    return F.when(F.when(F.locate("{", value, 2) == 0, quoted).otherwise(F.coalesce(kind == "STRING", quoted)), parsed)
