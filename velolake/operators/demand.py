@@ -8,20 +8,28 @@ row per (station, hour) before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.times import local_wallclock
 
 
 def hourly_demand_per_station(fact: DataFrame) -> DataFrame:
+    """Departures per station and hour, and the days from the station's first departure to its last.
+
+    Days without a departure in an hour count for that hour too, so quiet hours don't look busy.
+    """
     starts = fact.where(F.col("start_station_id").isNotNull())
-    return starts.groupBy(
+    hourly = starts.groupBy(
         F.col("start_station_id").alias("station_id"), F.hour("started_at").cast("int").alias("hour")
     ).agg(
         F.count(F.lit(1)).alias("departures"),
-        F.countDistinct("start_date_key").alias("days_with_departures"),
+        F.min("start_date_key").alias("first_day"),
+        F.max("start_date_key").alias("last_day"),
     )
+    station = Window.partitionBy("station_id")
+    days = F.date_diff(F.max("last_day").over(station), F.min("first_day").over(station)) + 1
+    return hourly.select("station_id", "hour", "departures", days.alias("days_in_use"))
 
 
 def hourly_availability_per_station(availability: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -51,7 +59,7 @@ def demand_vs_availability_hourly(fact: DataFrame, availability: DataFrame, brid
         "station_id",
         "hour",
         "departures",
-        (F.col("departures") / F.col("days_with_departures")).alias("avg_daily_departures"),
+        (F.col("departures") / F.col("days_in_use")).alias("avg_daily_departures"),
         "windows",
         "avg_bikes_available",
         "empty_window_share",
