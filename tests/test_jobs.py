@@ -93,7 +93,7 @@ def test_stream_restart_and_replay_change_nothing(spark):
 
 def test_full_stream_replay_equals_batch_replay(spark, small_dir):
     got = spark_rows(stream.live_availability_stream(spark, small_dir))
-    assert_same_rows(got, spark_rows(live.availability_late_data(spark, small_dir)))
+    assert_same_rows(got, spark_rows(live.accepted_windows(spark, small_dir)))
 
 
 def test_reference_refresh_equals_latest_listing(spark, sf_dir, odd_dir):

@@ -21,7 +21,7 @@ CASES = [
     ("chronic_shortage", live_sql.CHRONIC_SHORTAGE),
     ("live_dashboard_snapshot", live_sql.LIVE_DASHBOARD_SNAPSHOT),
     ("availability_daily_rollup", live_sql.AVAILABILITY_DAILY_ROLLUP),
-    ("availability_late_data", live_sql.AVAILABILITY_LATE_DATA),
+    ("accepted_windows", live_sql.AVAILABILITY_LATE_DATA),
     ("late_records_dropped", live_sql.LATE_RECORDS_DROPPED),
     ("station_history_scd2", live_sql.STATION_HISTORY_SCD2),
     ("id_bridge_match_rate", live_sql.ID_BRIDGE_MATCH_RATE),
@@ -54,7 +54,7 @@ def test_late_records_add_up(spark, sf_dir):
 
 def test_late_data_is_windows_minus_dropped(spark, sf_dir):
     full = {(r[0], r[1]) for r in live.availability_windows(spark, sf_dir).collect()}
-    late = {(r[0], r[1]) for r in live.availability_late_data(spark, sf_dir).collect()}
+    late = {(r[0], r[1]) for r in live.accepted_windows(spark, sf_dir).collect()}
     assert late <= full
 
 
@@ -93,9 +93,8 @@ def test_demand_vs_availability_matches_pandas(spark, sf_dir):
     fact = trips.fact(spark, sf_dir).select("start_station_id", "started_at", "start_date_key").toPandas()
     fact = fact[fact["start_station_id"].notna()]
     fact["hour"] = [t.hour for t in fact["started_at"]]
-    demand = fact.groupby(["start_station_id", "hour"]).agg(
-        departures=("started_at", "size"), days=("start_date_key", "nunique")
-    )
+    demand = fact.groupby(["start_station_id", "hour"]).agg(departures=("started_at", "size"))
+    in_use = fact.groupby("start_station_id")["start_date_key"].agg(lambda days: (max(days) - min(days)).days + 1)
     windows = live.availability_windows(spark, sf_dir).toPandas()
     bridge = live.bridge(spark, sf_dir).toPandas()
     bridge = bridge[bridge["short_name"].notna()][["gbfs_station_id", "short_name"]]
@@ -112,7 +111,7 @@ def test_demand_vs_availability_matches_pandas(spark, sf_dir):
     for (sid, hour), d in demand.iterrows():
         if (sid, hour) in supply.index:
             s = supply.loc[(sid, hour)]
-            expected[(sid, hour)] = (int(d["departures"]), d["departures"] / d["days"], int(s["windows"]), s["avg"], s["empty"])
+            expected[(sid, hour)] = (int(d["departures"]), d["departures"] / in_use[sid], int(s["windows"]), s["avg"], s["empty"])
     got = {
         (r["station_id"], r["hour"]): (r["departures"], r["avg_daily_departures"], r["windows"], r["avg_bikes_available"], r["empty_window_share"])
         for r in live.demand_vs_availability_hourly(spark, sf_dir).collect()

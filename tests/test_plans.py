@@ -40,7 +40,7 @@ def test_no_cartesian_or_nested_loop_joins(spark, small_dir):
         live.lowest_availability,
         live.chronic_shortage,
         live.id_bridge_match_rate,
-        live.availability_late_data,
+        live.accepted_windows,
         loads.quality_checks,
     ):
         plan = _executed(query(spark, small_dir))

@@ -68,7 +68,7 @@ def test_compacted_stream_equals_the_plain_one(spark, small_dir, compact_every):
     some.write.parquet(f"{folder}/status_messages.parquet")
     found = spark_rows(stream.live_table_compaction(spark, folder, compact_every))
     assert found and found != [] and len({r[:2] for r in found}) == len(found)
-    assert_same_rows(found, spark_rows(live.availability_late_data(spark, folder)))
+    assert_same_rows(found, spark_rows(live.accepted_windows(spark, folder)))
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
@@ -114,7 +114,7 @@ def test_stored_dashboard_outlives_the_topic(spark, small_dir):
     root = tempfile.mkdtemp(prefix="dashboard-")
     found = stream.stored_live_dashboard(spark, small_dir, root)
     assert spark.read.parquet(f"{root}/live/topic").count() == 0
-    late = live.availability_late_data(spark, small_dir)
+    late = live.accepted_windows(spark, small_dir)
     empty = av.empty_stations_now(late, av.latest_window(late)).first().cnt
     rows = found.collect()
     assert [r.value for r in rows if r.panel == "empty_count"] == [empty] and any(r.panel == "shortage" for r in rows)

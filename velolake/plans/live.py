@@ -161,7 +161,7 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return av.classify_records(av.with_batch_watermarks(narrow))
 
 
-def availability_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def accepted_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window averages of the records a watermarked stream with hourly micro-batches accepts."""
     accepted = _classified(spark, data_dir).where(F.col("status") == "accepted")
     return av.window_averages(accepted)

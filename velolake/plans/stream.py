@@ -125,6 +125,11 @@ def live_availability_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return replay.table_now()
 
 
+def availability_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window averages that the watermarked stream keeps: late records dropped, the state of closed windows evicted."""
+    return live_availability_stream(spark, data_dir)
+
+
 def live_table_compaction(spark: SparkSession, data_dir: str, compact_every: int = 12, out_dir: str | None = None) -> DataFrame:
     """Replay the topic with the stored table compacted after every ``compact_every`` hours and at the end; return the table."""
     replay = HourlyReplay(spark, out_dir or new_run_dir(spark, "live-compacted"))
