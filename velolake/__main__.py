@@ -4,6 +4,7 @@
     python -m velolake monthly-load --data-dir ... --lake-dir ... --interval-start 2026-07-01
     python -m velolake refresh-bridge --data-dir ... --out-dir /lake/station_reference
     python -m velolake stream --topic-dir /lake/topic --table /lake/availability --checkpoint /lake/ckpt
+    python -m velolake stream --bootstrap-servers broker:9092 --table /lake/availability --checkpoint /lake/ckpt
     python -m velolake query busiest_stations --data-dir ... --output /lake/reports/busiest
 
 ``query`` writes any registered panel or audit to Parquet (or shows it).
@@ -13,24 +14,41 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from velolake.plans import federated, ingest, live, loads, refresh, trips
+from velolake.plans import federated, ingest, live, loads, refresh, retention, stream, trips
+from velolake.streaming import availability_stream
 
 
 def _panels() -> dict:
-    """Queries that read the landed tables and return a result table."""
+    """Queries that read the landed tables and return a result table: functions of (spark, data_dir), options aside."""
     found = {}
-    for module in (trips, live, loads, ingest, refresh, federated):
+    for module in (trips, live, loads, ingest, refresh, retention, stream, federated):
         for name in dir(module):
             fn = getattr(module, name)
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
+            if not inspect.isfunction(fn) or name.startswith("_") or fn.__module__ != module.__name__:
+                continue
+            signature = inspect.signature(fn, eval_str=True)
+            options = list(signature.parameters.values())[2:]
+            if (
+                list(signature.parameters)[:2] == ["spark", "data_dir"]
+                and signature.return_annotation is DataFrame
+                and all(o.default is not o.empty for o in options)
+            ):
                 found.setdefault(name, fn)
     return found
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The status topic as a stream, from the broker or from a folder of its records."""
+    if args.bootstrap_servers:
+        return availability_stream.read_topic(spark, args.bootstrap_servers, args.topic)
+    return availability_stream.read_topic_files(spark, args.topic_dir)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="velolake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,12 +64,15 @@ def main(argv: list[str] | None = None) -> int:
     bridge.add_argument("--data-dir", required=True)
     bridge.add_argument("--out-dir", required=True)
 
-    stream = sub.add_parser("stream", help="run the availability stream over a topic folder")
-    stream.add_argument("--topic-dir", required=True)
-    stream.add_argument("--table", required=True)
-    stream.add_argument("--checkpoint", required=True)
-    stream.add_argument("--trigger", default="30 seconds")
-    stream.add_argument("--available-now", action="store_true")
+    live_table = sub.add_parser("stream", help="keep the availability table up to date from the status topic")
+    source = live_table.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bootstrap-servers", help="Kafka brokers (needs Spark's Kafka connector)")
+    source.add_argument("--topic-dir", help="folder of Parquet files with broker records")
+    live_table.add_argument("--topic", default="station_status", help="Kafka topic")
+    live_table.add_argument("--table", required=True)
+    live_table.add_argument("--checkpoint", required=True)
+    live_table.add_argument("--trigger", default="30 seconds")
+    live_table.add_argument("--available-now", action="store_true")
 
     query = sub.add_parser("query", help="run a registered panel or audit")
     query.add_argument("name")
@@ -77,10 +98,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh-bridge":
         refresh.station_reference_refresh(spark, args.data_dir, out_dir=args.out_dir).show(truncate=False)
     elif args.command == "stream":
-        from velolake.streaming import availability_stream as st
-
-        q = st.start(
-            st.read_topic_files(spark, args.topic_dir),
+        q = availability_stream.start(
+            _topic(spark, args),
             args.table,
             args.checkpoint,
             available_now=args.available_now,
