@@ -158,3 +158,17 @@ def test_refresh_of_a_document_listing_a_station_twice(spark):
     assert entry[-1].startswith("failed") and kept is table
     with pytest.raises(br.DuplicateStationError):
         refresh.refresh(spark, root, 3, table, doc(200, [("G1", "S8"), ("G1", "S9")]), strict=True)
+
+
+def test_stream_and_batch_agree_on_inner_station_ids(spark, tmp_path):
+    at = dt.datetime(2026, 9, 1, tzinfo=dt.timezone.utc)
+    # Made-up messages; only the last one names its station in the outer object.
+    values = [
+        '{"x": {"station_id": "z"}, "station_id": 5, "num_bikes_available": 1, "last_reported": 1788220800}',
+        '{"x": {"station_id": 5}, "station_id": "z", "num_bikes_available": 3, "last_reported": 1788220800}',
+    ]
+    rows = [("station_status", 0, i, at, "k", value) for i, value in enumerate(values)]
+    replay = stream.HourlyReplay(spark, str(tmp_path))
+    spark.createDataFrame(rows, STATUS_MESSAGE_SCHEMA).coalesce(1).write.parquet(replay.topic)
+    replay.catch_up()
+    assert [(r["station_id"], r["avg_bikes_available"]) for r in replay.table_now().collect()] == [("z", 3.0)]
