@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
+import os
 import tempfile
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, spark_rows
@@ -58,6 +61,15 @@ def test_late_data_steps_through_the_stream(spark):
     assert ids == {"1903998756008763590"}
 
 
+def test_running_stream_takes_one_batch_an_hour(spark):
+    replay = stream.HourlyReplay(spark, tempfile.mkdtemp(prefix="hourly-"))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.shuffle.partitions", "spark.sql.streaming.noDataMicroBatches.enabled")}
+    replay.run(functools.reduce(DataFrame.unionByName, [_records(spark, hour, pairs) for hour, pairs in enumerate(STEPS)]))
+    assert {r.window_start.timestamp() - BASE: r.avg_bikes_available for r in replay.table_now().collect()} == EXPECTED
+    assert sorted(name for name in os.listdir(f"{replay.checkpoint}/commits") if name.isdigit()) == ["0", "1", "2", "3"]
+    assert before == {key: spark.conf.get(key) for key in before}
+
+
 def test_late_data_batch_replay_agrees(spark):
     msgs = None
     for hour, pairs in enumerate(STEPS):

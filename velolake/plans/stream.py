@@ -96,6 +96,7 @@ class HourlyReplay:
             self.checkpoint,
             available_now=False,
             processing_time="0 seconds",
+            idle_batches=False,
         )
         try:
             query.processAllAvailable()

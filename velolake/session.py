@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,3 +74,18 @@ def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 1
 def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """The session with ``settings``, put back to what it had before at the end."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    apply_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

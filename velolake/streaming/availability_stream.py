@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from velolake.functions.status import STATUS_FIELD_NAMES, decode_status, event_time, station_id_of
 from velolake.operators.availability import WATERMARK_DELAY, WINDOW_DURATION
 from velolake.operators.merge import path_exists
+from velolake.session import temporary_settings
 from velolake.sources.tables import STATUS_MESSAGE_SCHEMA
 
 KEYED_TABLE_SCHEMA = (
@@ -111,11 +112,16 @@ def start(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    idle_batches: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the availability stream into the keyed table.
 
-    Spark's extra no-data micro-batches stay on: they advance the watermark
-    between data batches, and late-record dropping depends on them.
+    With a single stateful step, records count as late by the watermark that all earlier
+    micro-batches gave, also right after a restart.  Spark's extra micro-batches without data only
+    evict closed windows sooner, for topics that fall silent; without ``idle_batches`` the next
+    records do that.  ``state_partitions`` (by default the session's shuffle partitions) stays as the
+    checkpoint's first start sets it.
     """
     writer = (
         window_updates(records)
@@ -127,7 +133,15 @@ def start(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    settings = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
+    }
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # The query keeps a copy of the session's settings as they are when it starts.
+    with temporary_settings(records.sparkSession, settings):
+        return writer.start()
 
 
 def read_keyed_table(spark: SparkSession, table_path: str) -> DataFrame:
