@@ -67,6 +67,8 @@ def test_running_stream_takes_one_batch_an_hour(spark):
     replay.run(functools.reduce(DataFrame.unionByName, [_records(spark, hour, pairs) for hour, pairs in enumerate(STEPS)]))
     assert {r.window_start.timestamp() - BASE: r.avg_bikes_available for r in replay.table_now().collect()} == EXPECTED
     assert sorted(name for name in os.listdir(f"{replay.checkpoint}/commits") if name.isdigit()) == ["0", "1", "2", "3"]
+    # Few records need one state partition only, and the session keeps its own settings.
+    assert [name for name in os.listdir(f"{replay.checkpoint}/state/0") if name.isdigit()] == ["0"]
     assert before == {key: spark.conf.get(key) for key in before}
 
 

@@ -16,6 +16,7 @@ streaming query process them, so each hour is one micro-batch.  Two ways:
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from velolake.streaming import availability_stream as stream
 from velolake.streaming.compaction import EditionedTable
 
 
+#: The window state gets one partition for so many bytes of the largest hour's Parquet files, some 40,000 records.
+STATE_PARTITION_BYTES = 1 << 20
+
+
 class HourlyReplay:
     """Folders of one replay: the topic files, the checkpoint and the keyed table."""
 
@@ -38,6 +43,7 @@ class HourlyReplay:
         self.topic = f"{self.root}/topic"
         self.checkpoint = f"{self.root}/checkpoint"
         self.table = f"{self.root}/station_rolling_availability"
+        self.state_partitions: int | None = None
 
     def hours(self, messages: DataFrame) -> list:
         """The UTC hours holding records, in order (one per micro-batch)."""
@@ -60,22 +66,24 @@ class HourlyReplay:
         )
         tagged.drop("batch_hour").write.partitionBy("hour").parquet(staged)
         filesystem, base = filesystem_for(staged)
-        found = filesystem.get_file_info(pafs.FileSelector(base))
-        return sorted(
-            int(i.base_name.split("=", 1)[1])
-            for i in found
-            if i.type == pafs.FileType.Directory and i.base_name.startswith("hour=")
-        )
+        sizes = Counter()
+        for file in filesystem.get_file_info(pafs.FileSelector(base, recursive=True)):
+            folder = posixpath.basename(posixpath.dirname(file.path))
+            if file.type == pafs.FileType.File and folder.startswith("hour="):
+                sizes[int(folder.split("=", 1)[1])] += file.size
+        wanted = -(-max(sizes.values(), default=1) // STATE_PARTITION_BYTES)
+        self.state_partitions = min(wanted, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return sorted(sizes)
 
     def release_hour(self, hour: int) -> None:
         """Move one staged hour into the topic folder in a single rename."""
         from velolake.sources.archives import filesystem_for
 
         filesystem, base = filesystem_for(self.root)
-        filesystem.create_dir(posixpath.join(base, "topic"), recursive=True)
-        filesystem.move(
-            posixpath.join(base, "staging-all", f"hour={hour}"), posixpath.join(base, "topic", f"hour={hour}")
-        )
+        # By day, so that the stream lists few folders at each level, however long the topic is.
+        day = posixpath.join(base, "topic", f"day={hour // 24}")
+        filesystem.create_dir(day, recursive=True)
+        filesystem.move(posixpath.join(base, "staging-all", f"hour={hour}"), posixpath.join(day, f"hour={hour}"))
 
     def run(self, messages: DataFrame) -> None:
         """Process every hour as one micro-batch of a single running query.
@@ -97,6 +105,7 @@ class HourlyReplay:
             available_now=False,
             processing_time="0 seconds",
             idle_batches=False,
+            state_partitions=self.state_partitions,
         )
         try:
             query.processAllAvailable()
