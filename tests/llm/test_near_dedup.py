@@ -49,3 +49,19 @@ def test_rows_without_an_id_go_only_as_copies(spark):
     rows = [(None, near), (None, "some other text"), (None, None), (3, " ".join(words)), (4, "a text of its own"), (4, "another text"), (5, "another text")]
     kept = near_dedup.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[i] for i in (1, 2, 3, 4, 5)]))
+
+
+def test_texts_of_a_large_bucket_meet_its_leaders_in_one_row_each(spark, monkeypatch):
+    """Many near copies of one made-up text, so that every text matches all leaders of its buckets."""
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:at], f"own{at}", *words[at + 1 :]]) for at in range(0, 200, 4)]
+    kept, staged = {}, near_dedup.staged
+
+    def counted(frame, label):
+        kept.setdefault(label, []).append(staged(frame, label))
+        return kept[label][-1]
+
+    monkeypatch.setattr(near_dedup, "staged", counted)
+    found = near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in found} == {(0, 50)}
+    assert kept["compared"][0].count() == kept["members"][0].count() > 500

@@ -248,19 +248,20 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
     for last in [False] * (rounds - 1) + [True]:
         # Spark keeps the first rows of each bucket before the shuffle as well, so a large bucket never moves whole.
         leaders = members.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= leaders_at_once)
-        leaders = staged(leaders.select("band", F.col("text").alias("leader")), "leaders")
-        compared = staged(members.join(leaders, "band").where("text < leader"), "compared")
-        pairs = compared.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
+        leaders = leaders.groupBy("band").agg(F.collect_list("text").alias("leaders"))
+        compared = staged(members.join(leaders, "band"), "compared")
+        above = F.filter("leaders", lambda leader: leader > F.col("text"))
+        pairs = compared.select("text", F.explode(above).alias("leader"))
+        pairs = pairs.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
         links = staged(linked(pairs, texts, least), "links")
         found = links if found is None else found.union(links)
         if last or links.isEmpty():
             break
-        matched = compared.join(
-            links.select(F.col("text").alias("a"), F.col("leader").alias("b")),
-            (F.col("text.digest") == F.col("a")) & (F.col("leader.digest") == F.col("b")),
-        )
-        gone = matched.select("band", "text").union(leaders).distinct()
-        members = staged(members.join(gone, ["band", "text"], "left_anti"), "members")
+        # One row per text and bucket, however many of the leaders there it matches.
+        matches = links.groupBy(F.col("text").alias("digest")).agg(F.collect_set("leader").alias("matches"))
+        rest = compared.where(~F.array_contains("leaders", F.col("text"))).join(matches, F.col("text.digest") == F.col("digest"), "left")
+        matched = F.coalesce(F.arrays_overlap("leaders.digest", "matches"), F.lit(False))
+        members = staged(rest.where(~matched).select("band", "text"), "members")
     found = spanning(found)
     if large.isEmpty():
         return found
