@@ -251,8 +251,10 @@ def near_links(docs: DataFrame, rows: DataFrame, least: float, leaders_at_once:
         leaders = leaders.groupBy("band").agg(F.collect_list("text").alias("leaders"))
         compared = staged(members.join(leaders, "band"), "compared")
         above = F.filter("leaders", lambda leader: leader > F.col("text"))
-        pairs = compared.select("text", F.explode(above).alias("leader"))
-        pairs = pairs.select(F.col("text.digest").alias("text"), F.col("leader.digest").alias("leader")).distinct()
+        # Texts of a large group meet the same leaders in many of their buckets.
+        met = compared.select("text", above["digest"].alias("met"))
+        met = met.groupBy(F.col("text.digest").alias("text")).agg(F.array_distinct(F.flatten(F.collect_list("met"))).alias("met"))
+        pairs = met.select("text", F.explode("met").alias("leader"))
         links = staged(linked(pairs, texts, least), "links")
         found = links if found is None else found.union(links)
         if last or links.isEmpty():
