@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -66,7 +67,9 @@ def test_compacted_stream_equals_the_plain_one(spark, small_dir, compact_every):
     some = messages.where(f"{hours} IN (SELECT * FROM VALUES ('2026-09-01 00:00:00'), ('2026-09-01 01:00:00'), ('2026-09-01 02:00:00'), ('2026-09-02 05:00:00'))")
     folder = tempfile.mkdtemp(prefix="hours-")
     some.write.parquet(f"{folder}/status_messages.parquet")
-    found = spark_rows(stream.live_table_compaction(spark, folder, compact_every))
+    root = tempfile.mkdtemp(prefix="compacted-")
+    found = spark_rows(stream.live_table_compaction(spark, folder, compact_every, root))
+    assert sum(name.isdigit() for name in os.listdir(f"{root}/checkpoint/commits")) == 4
     assert found and found != [] and len({r[:2] for r in found}) == len(found)
     assert_same_rows(found, spark_rows(live.accepted_windows(spark, folder)))
 
