@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, duck_rows, spark_rows
 from velolake.operators import availability as av
@@ -117,6 +118,8 @@ def test_stored_dashboard_outlives_the_topic(spark, small_dir):
     root = tempfile.mkdtemp(prefix="dashboard-")
     found = stream.stored_live_dashboard(spark, small_dir, root)
     assert spark.read.parquet(f"{root}/live/topic").count() == 0
+    hours = spark.read.parquet(f"{small_dir}/status_messages.parquet").select(F.date_trunc("hour", "kafka_timestamp")).distinct().count()
+    assert sum(name.isdigit() for name in os.listdir(f"{root}/live/checkpoint/commits")) == hours
     late = live.accepted_windows(spark, small_dir)
     empty = av.empty_stations_now(late, av.latest_window(late)).first().cnt
     rows = found.collect()
