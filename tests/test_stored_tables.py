@@ -75,6 +75,20 @@ def test_compacted_stream_equals_the_plain_one(spark, small_dir, compact_every):
     assert_same_rows(found, spark_rows(live.accepted_windows(spark, folder)))
 
 
+def test_many_state_partitions_share_tasks_and_files(spark, small_dir, tmp_path):
+    messages = spark.read.parquet(f"{small_dir}/status_messages.parquet").where("kafka_timestamp < '2026-09-01 03:00:00'")
+    messages.write.parquet(f"{tmp_path}/status_messages.parquet")
+    replay = stream.HourlyReplay(spark, f"{tmp_path}/replay")
+    hours = replay.stage_hours(messages)
+    cores = spark.sparkContext.defaultParallelism
+    replay.state_partitions = 4 * cores
+    replay.run_hours(hours, replay.table)
+    batches = list((tmp_path / "replay/station_rolling_availability").glob("batch_id=*"))
+    assert len(batches) == len(hours) > 1
+    assert max(len(list(batch.glob("*.parquet"))) for batch in batches) <= cores
+    assert_same_rows(spark_rows(replay.table_now()), spark_rows(live.accepted_windows(spark, str(tmp_path))))
+
+
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
 def test_retention_matches_reference_sql(spark, request, folder):
     folder = request.getfixturevalue(folder)

@@ -97,9 +97,11 @@ class KeyedWindowSink:
         rows = batch.where(F.col("station_id").isNotNull()).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
+        # State has a fixed number of partitions, often far more than cores, and each would become a task and a file of few rows.
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
         # One action per micro-batch.  An empty batch creates no partition.
         (
-            rows.write.mode("overwrite")
+            rows.coalesce(tasks).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.table_path)
