@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,6 +141,23 @@ def test_stored_dashboard_outlives_the_topic(spark, small_dir):
     assert [r.value for r in rows if r.panel == "empty_count"] == [empty] and any(r.panel == "shortage" for r in rows)
 
 
+def test_bridge_is_stored_while_the_stream_runs(spark, small_dir, monkeypatch):
+    stored, run, store = threading.Event(), stream.HourlyReplay.run, refresh.station_reference_refresh
+
+    def run_after_bridge(replay, messages):
+        assert stored.wait(60)
+        run(replay, messages.where("kafka_timestamp < '2026-09-01 02:00:00'"))
+
+    def store_bridge(*args):
+        bridge = store(*args)
+        stored.set()
+        return bridge
+
+    monkeypatch.setattr(stream.HourlyReplay, "run", run_after_bridge)
+    monkeypatch.setattr(refresh, "station_reference_refresh", store_bridge)
+    assert {r.panel for r in stream.stored_live_dashboard(spark, small_dir).collect()} >= {"empty_count", "lowest", "highest"}
+
+
 def test_of_documents_with_one_time_the_greatest_listing_stays(spark):
     """Two different documents of the same second, in either order; made up for the test."""
     from velolake.operators.bridge import upsert_refresh

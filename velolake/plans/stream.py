@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import posixpath
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,12 +157,17 @@ def live_table_compaction(spark: SparkSession, data_dir: str, compact_every: int
 def stored_live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All live panels from stored tables alone: availability, bridge and station dimension, with the topic's records gone.
 
-    So the shortage history reaches back further than the topic's retention.
+    So the shortage history reaches back further than the topic's retention.  The bridge is stored while the stream runs,
+    as the small jobs of both leave most cores idle.
     """
     root = out_dir or new_run_dir(spark, "stored-dashboard")
     replay = HourlyReplay(spark, f"{root}/live")
-    replay.run(read_status_messages(spark, data_dir))
-    bridge = refresh.station_reference_refresh(spark, data_dir, f"{root}/reference")
+    with ThreadPoolExecutor(1) as beside:
+        store_bridge = inheritable_thread_target(spark)(refresh.station_reference_refresh)
+        stored = beside.submit(store_bridge, spark, data_dir, f"{root}/reference")
+        replay.run(read_status_messages(spark, data_dir))
+        bridge = stored.result()
+    # Not beside the stream: its start changes the session's shuffle partitions for a moment, and this job reads all trips.
     trips.stations(spark, data_dir).write.parquet(f"{root}/dim_station")
     replay.drop_topic()
     return dashboard_from_tables(replay.table_now(), bridge, spark.read.parquet(f"{root}/dim_station"))
